@@ -108,3 +108,29 @@ def top_k_per_group(
         .where(F.col(rank_col) <= k)
         .drop("_local_rank")
     )
+
+
+def running_total(
+    df: DataFrame,
+    part_cols: list[str],
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over rows with ``order_col`` at most this row's."""
+    b = "_bucket"
+    data = df.withColumn(b, _bucket(order_col, width))
+    in_bucket = (
+        Window.partitionBy(*part_cols, b).orderBy(order_col)
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    data = data.withColumn("_sum_in_bucket", F.sum(value_col).over(in_bucket))
+    per_bucket = data.groupBy(*part_cols, b).agg(F.sum(value_col).alias("_bsum"))
+    across = Window.partitionBy(*part_cols).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*part_cols, b, F.sum("_bsum").over(across).alias("_carry"))
+    return (
+        data.join(carry, [*part_cols, b], "left")
+        .withColumn(out_col, F.col("_sum_in_bucket") + F.coalesce(F.col("_carry"), F.lit(0)))
+        .drop(b, "_sum_in_bucket", "_carry")
+    )
