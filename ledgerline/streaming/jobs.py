@@ -231,10 +231,12 @@ def trip_loads_to_table(spark: SparkSession, stream: DataFrame, table: str, chec
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = trips.applied_rows(batch)
         touched = rows.select("load_id").distinct()
+        spark.catalog.refreshTable(table)
         stored = spark.table(table).join(touched, ["load_id"], "left_semi").select(*trips.TABLE_COLUMNS)
         merged = rows.unionByName(stored).dropDuplicates().checkpoint()
         (merged.select(*trips.STORED_COLUMNS).repartition("load_id")
          .write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True))
+        spark.catalog.refreshTable(table)
 
     writer = (
         stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
