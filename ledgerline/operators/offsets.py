@@ -42,23 +42,23 @@ def listed_partitions(partitions: DataFrame) -> DataFrame:
     return partitions.select("topic", "partition").distinct()
 
 
-def latest_commits(commits: DataFrame) -> DataFrame:
+def latest_commits(commits: DataFrame,
+                   carry: tuple[str, ...] = ("metadata", "commit_seq", "committed_at")) -> DataFrame:
     """The current committed row per (group, topic, partition), over the whole history.
 
     max_by is a partial aggregate: each task reduces its rows to one per key
     before the shuffle, so a group that stored millions of commits still sends
     one row per partition and task. Exact repeated rows share a commit_seq and
-    are identical, so they cannot change the pick.
+    are identical, so they cannot change the pick. ``carry`` names the other
+    columns of the chosen row to keep (fewer columns, narrower scan).
     """
-    pick = F.max_by(
-        F.struct("committed_offset", "metadata", "commit_seq", "committed_at"), "commit_seq"
-    )
+    pick = F.max_by(F.struct("committed_offset", *carry), "commit_seq")
     return (
         commits.where(F.col("txn_state") == "committed")
         .groupBy("group_id", "topic", "partition")
         .agg(pick.alias("c"))
-        .select("group_id", "topic", "partition", "c.committed_offset", "c.metadata",
-                "c.commit_seq", "c.committed_at")
+        .select("group_id", "topic", "partition", "c.committed_offset",
+                *[f"c.{c}" for c in carry])
     )
 
 
@@ -89,7 +89,7 @@ def current_offsets(
 
     Adds ``valid`` (the current value is not -1001).
     """
-    cur = latest_commits(commits)
+    cur = latest_commits(commits, carry=("metadata",))
     if partitions is not None:
         cur = cur.join(listed_partitions(partitions), ["topic", "partition"], "left_semi")
     if groups is not None:

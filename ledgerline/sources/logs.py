@@ -4,10 +4,11 @@ A record is identified by its position (topic, partition, offset). An
 exported log can hold exact copies of a row (a replayed export); every reader
 here returns each position once.
 
-Reads from positions are a join of the log with a small position table
-(one row per partition of a topic). Spark broadcasts that table when its
-measured size is under the broadcast threshold, and the topic filter is pushed
-into the Parquet scan.
+Reads from positions push the topic filter and, for position lists of bounded
+length (one row per partition of a topic), the per-partition offset bounds
+into the Parquet scan as literal predicates, so row groups below a start
+offset are skipped. Longer lists are joined (broadcast only when Spark measures
+the list under its broadcast threshold).
 """
 
 from __future__ import annotations
@@ -32,16 +33,31 @@ def log_scan(log: DataFrame, topic: str) -> DataFrame:
     return records(log.where(F.col("topic") == topic)).select(*LOG_COLUMNS)
 
 
-def from_positions(log: DataFrame, topic: str, positions: DataFrame | None) -> DataFrame:
+MAX_LITERAL_POSITIONS = 1024
+
+
+def from_positions(log: DataFrame, topic: str, positions: DataFrame | None,
+                   max_literal: int = MAX_LITERAL_POSITIONS) -> DataFrame:
     """Records of ``topic`` at or past each partition's start offset.
 
     ``positions`` has (partition, start_offset); partitions without a row start
-    at the earliest record.
+    at the earliest record. A position list has at most one row per partition
+    of the topic; when it is at most ``max_literal`` rows long it becomes
+    literal ``partition = p AND offset >= o`` predicates, which reach the
+    Parquet scan and skip row groups by their offset statistics. Longer lists
+    are joined instead.
     """
     topic_log = log.where(F.col("topic") == topic)
     if positions is None:
         return records(topic_log).select(*LOG_COLUMNS)
     starts = positions.select("partition", "start_offset")
+    known = starts.limit(max_literal + 1).collect()
+    if len(known) <= max_literal:
+        listed = [r["partition"] for r in known]
+        cond = ~F.col("partition").isin(listed) if listed else F.lit(True)
+        for r in known:
+            cond = cond | ((F.col("partition") == r["partition"]) & (F.col("offset") >= r["start_offset"]))
+        return records(topic_log.where(cond)).select(*LOG_COLUMNS)
     return (
         records(topic_log)
         .join(starts, ["partition"], "left")
