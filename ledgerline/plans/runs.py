@@ -223,6 +223,15 @@ def throughput_ceiling(spark: SparkSession, data_dir: str, threshold: float = 0.
 
 
 def run_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five acceptance criteria over all runs.
+
+    The per-run facts (one small row per run) feed every criterion, so they
+    are computed once and checkpointed to the shared checkpoint folder; the
+    criteria then read that instead of repeating the sample and latency scans.
+    """
+    from ledgerline.session import shared_dir
+
     t = _t(spark, data_dir)
-    facts = rm.run_facts(t.bench_runs, t.bench_samples, t.bench_latencies)
+    shared_dir(spark)
+    facts = rm.run_facts(t.bench_runs, t.bench_samples, t.bench_latencies).checkpoint()
     return rm.run_acceptance(facts, rm.config_summary(facts))
