@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions import json_payloads as jp
-from ledgerline.functions.specs import kept_positions, spec_validation
+from ledgerline.functions.specs import ENTRY_PATTERN, kept_positions, spec_validation
 from ledgerline.operators import log_checks, offsets
 from ledgerline.session import ensure_required_conf, new_work_dir
 from ledgerline.sources import logs
 from ledgerline.sources.tables import Tables
 
 DEVICE_TOPIC = "device-telemetry"
+# The position-list entry pattern, written for a SQL string literal.
+ENTRY_SQL_PATTERN = ENTRY_PATTERN.replace("'", "''")
 
 _RECORDS_SQL = """
 WITH rec AS (SELECT DISTINCT topic, "partition", "offset", "key", "value", "timestamp" FROM log_records)
@@ -117,6 +119,54 @@ SELECT topic, date_trunc('hour', "timestamp") AS hour, count(*) AS records,
 FROM rec GROUP BY topic, date_trunc('hour', "timestamp")
 """
 
+_SPEC_ENTRIES_SQL = """
+WITH parts AS (SELECT DISTINCT topic, "partition" FROM topic_partitions),
+e AS (
+  SELECT s.spec_id, s.group_id, s.topic, u.i AS pos, list_extract(string_split(s.spec, ';'), u.i) AS entry
+  FROM handoff_specs s, unnest(generate_series(1, len(string_split(s.spec, ';')))) AS u(i)
+  WHERE s.spec IS NOT NULL
+),
+c AS (
+  SELECT *, TRY_CAST(nullif(regexp_extract(entry, '""" + ENTRY_SQL_PATTERN + r"""', 1), '') AS INTEGER) AS p,
+    TRY_CAST(nullif(regexp_extract(entry, '""" + ENTRY_SQL_PATTERN + r"""', 2), '') AS BIGINT) AS o
+  FROM e WHERE trim(entry) <> ''
+),
+s AS (
+  SELECT c.*, CASE WHEN p IS NULL OR o IS NULL THEN 'malformed'
+                   WHEN o < 0 THEN 'negative_offset'
+                   WHEN (topic, p) NOT IN (SELECT (topic, "partition") FROM parts) THEN 'unknown_partition'
+              END AS st
+  FROM c
+),
+r AS (
+  SELECT s.*, coalesce(st, CASE WHEN row_number() OVER (PARTITION BY spec_id, p, st IS NULL ORDER BY pos DESC) = 1
+                               THEN 'kept' ELSE 'repeated' END) AS status
+  FROM s
+),
+kept AS (SELECT spec_id, group_id, topic, p AS "partition", o AS start_offset FROM r WHERE status = 'kept')
+"""
+
+POSITIONS_IMPORT_SQL = _SPEC_ENTRIES_SQL + "SELECT * FROM kept"
+
+HANDOFF_SPEC_VALIDATION_SQL = _SPEC_ENTRIES_SQL + """
+SELECT h.spec_id, CAST(count(r.pos) AS INTEGER) AS entries,
+  CAST(count(*) FILTER (WHERE r.status = 'kept') AS INTEGER) AS kept,
+  CAST(count(*) FILTER (WHERE r.status = 'malformed') AS INTEGER) AS malformed,
+  CAST(count(*) FILTER (WHERE r.status = 'negative_offset') AS INTEGER) AS negative_offset,
+  CAST(count(*) FILTER (WHERE r.status = 'unknown_partition') AS INTEGER) AS unknown_partition,
+  CAST(count(*) FILTER (WHERE r.status = 'repeated') AS INTEGER) AS repeated,
+  (h.spec IS NULL OR trim(h.spec) = '') AS empty,
+  CASE WHEN h.spec IS NOT NULL THEN ends_with(trim(h.spec), ';') END AS trailing_separator
+FROM handoff_specs h LEFT JOIN r USING (spec_id) GROUP BY h.spec_id, h.spec
+"""
+
+LOG_FROM_OFFSETS_SQL = _SPEC_ENTRIES_SQL + """,
+rec AS (SELECT DISTINCT topic, "partition", "offset", "key", "value", "timestamp" FROM log_records)
+SELECT r.* FROM rec r LEFT JOIN (SELECT * FROM kept WHERE spec_id = 1) k USING ("partition")
+WHERE r.topic = (SELECT topic FROM handoff_specs WHERE spec_id = 1)
+  AND (k.start_offset IS NULL OR r."offset" >= k.start_offset)
+"""
+
 LOG_DISCARD_COUNT_SQL = 'SELECT topic, count(*) AS "rows" FROM log_records GROUP BY topic'
 
 
