@@ -361,3 +361,31 @@ def report_lines(report: DataFrame, partitions: DataFrame, groups: DataFrame, to
         (F.coalesce(F.col("before"), F.lit(0)) + F.col("i")).cast("int").alias("line_no"), "line"
     )
     return header.unionByName(numbered)
+
+
+def sorted_report(report: DataFrame) -> DataFrame:
+    """The report with ``rank``: per topic, by group id in byte order, then partition with
+    error rows (no partition) first, numbered from 1.
+
+    Numbering is two-level, like :func:`report_lines`: rows are numbered within
+    their (topic, group) and each group's start is a running sum over the
+    per-group row counts of the topic.
+    """
+    from pyspark.sql import Window
+
+    group_key = F.col("group_id").cast("binary")
+    per_group = report.groupBy("topic", "group_id").agg(F.count(F.lit(1)).alias("_n"))
+    starts = per_group.select(
+        "topic", "group_id",
+        F.coalesce(
+            F.sum("_n").over(Window.partitionBy("topic").orderBy(group_key)
+                             .rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_before"),
+    )
+    within = F.row_number().over(
+        Window.partitionBy("topic", "group_id").orderBy(F.asc_nulls_first("partition")))
+    return (
+        report.withColumn("_i", within).join(starts, ["topic", "group_id"])
+        .select(*REPORT_COLUMNS, (F.col("_before") + F.col("_i")).cast("int").alias("rank"))
+    )

@@ -337,3 +337,45 @@ def run_acceptance(facts: DataFrame, summary: DataFrame, max_cv: float = 0.15) -
     out = ac1.unionByName(ac2).unionByName(ac3).unionByName(ac4).unionByName(ac5)
     return out.select("criterion", (F.col("failing") == 0).alias("passed"),
                       F.col("failing").cast("bigint").alias("failing"))
+
+
+def run_artifacts(runs: DataFrame, samples: DataFrame, latencies: DataFrame) -> DataFrame:
+    """One nested record per run: the run's settings, its metrics and derived indicators.
+
+    ``metrics`` gathers throughput, latency percentiles, checkpoint and
+    utilisation statistics over the measurement phase; ``derived`` holds the
+    run's throughput stability (CV across its windows) and its configuration's
+    scaling efficiency and checkpoint latency penalty. Every part is a
+    per-run or per-configuration aggregate joined on the run or configuration id.
+    """
+    measured = measured_samples(samples, runs)
+    lat = run_latency_percentiles(measured_latencies(latencies, runs))
+    facts = run_facts(runs, samples, latencies)
+    summary = config_summary(facts)
+    per_run = (
+        run_throughput(measured)
+        .join(run_checkpoint_stats(measured), ["run_id"], "left")
+        .join(run_utilization(measured), ["run_id"], "left")
+        .join(throughput_cv(measured).drop("windows"), ["run_id"], "left")
+    )
+    per_config = (
+        summary.select("config_id")
+        .join(scale_efficiency(summary).select("config_id", "efficiency"), ["config_id"], "left")
+        .join(checkpoint_penalty(summary).select("config_id", "penalty"), ["config_id"], "left")
+    )
+    metric_cols = [c for c in per_run.columns if c not in ("run_id", "cv")]
+    return (
+        facts.select("run_id", "config_id")
+        .join(runs, ["run_id"])
+        .join(per_run, ["run_id"], "left")
+        .join(lat.withColumnRenamed("samples", "latency_samples"), ["run_id"], "left")
+        .join(per_config, ["config_id"], "left")
+        .select(
+            "run_id", "timestamp_utc", "engine_version", "workload_id", "profile_id", "notes_ref",
+            "variables",
+            F.struct(*metric_cols, "latency_samples", *LATENCY_PROBS).alias("metrics"),
+            F.struct(F.col("cv").alias("throughput_stability_cv"),
+                     F.col("efficiency").alias("scale_efficiency"),
+                     F.col("penalty").alias("checkpoint_latency_penalty")).alias("derived"),
+        )
+    )

@@ -259,6 +259,13 @@ def log_append(spark: SparkSession, data_dir: str, topic: str = DEVICE_TOPIC, ro
     return out
 
 
+def produce_summary(spark: SparkSession, data_dir: str, topic: str = DEVICE_TOPIC, rounds: int = 3,
+                    start_seq: int = 5, log_dir: str | None = None) -> DataFrame:
+    """Append one producer run of device messages and report what it produced."""
+    appended = log_append(spark, data_dir, topic, rounds, start_seq, log_dir)
+    return logs.produce_summary(appended)
+
+
 def duplicate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_checks.duplicate_positions(_t(spark, data_dir).log_records)
 

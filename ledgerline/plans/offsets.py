@@ -96,6 +96,12 @@ eligible AS (
 )
 """ + _GRID_SELECT_SQL
 
+OFFSETS_SORTED_SQL = """
+SELECT *, CAST(row_number() OVER (PARTITION BY topic ORDER BY CAST(group_id AS BLOB),
+  "partition" NULLS FIRST) AS INTEGER) AS rank
+FROM (""" + OFFSET_REPORT_VERBOSE_SQL + """)
+"""
+
 LATEST_COMMITS_SQL = """
 SELECT group_id, topic, "partition", committed_offset, metadata, commit_seq, committed_at
 FROM offset_commits WHERE txn_state = 'committed'
@@ -325,6 +331,11 @@ def offset_report_text(spark: SparkSession, data_dir: str, topic: str = "device-
     return lines
 
 
+def offsets_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verbose report of every topic with its print order per topic as ``rank``."""
+    return offsets.sorted_report(_report(spark, data_dir, verbose=True))
+
+
 def latest_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current committed offset per group, topic and partition, honouring rewinds."""
     return offsets.latest_commits(_t(spark, data_dir).offset_commits)

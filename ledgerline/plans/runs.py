@@ -235,3 +235,24 @@ def run_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
     facts = rm.run_facts(t.bench_runs, t.bench_samples, t.bench_latencies).checkpoint()
     return rm.run_acceptance(facts, rm.config_summary(facts))
+
+
+# ISO-8601 with microseconds and offset, so run start times survive the JSON round trip.
+ARTIFACT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def run_artifacts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one JSON artifact per run to a results folder and read the folder back.
+
+    The folder is read with the artifacts' own schema, so a results folder
+    written by an earlier run reads back with the same nested types.
+    """
+    from ledgerline.session import new_work_dir
+
+    t = _t(spark, data_dir)
+    artifacts = rm.run_artifacts(t.bench_runs, t.bench_samples, t.bench_latencies)
+    out_dir = out_dir or new_work_dir(spark, "run-artifacts")
+    (artifacts.write.option("ignoreNullFields", "false")
+     .option("timestampFormat", ARTIFACT_TIMESTAMP_FORMAT).json(out_dir))
+    return (spark.read.schema(artifacts.schema)
+            .option("timestampFormat", ARTIFACT_TIMESTAMP_FORMAT).json(out_dir))

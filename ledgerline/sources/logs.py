@@ -159,3 +159,21 @@ def log_append(log: DataFrame, partitions: DataFrame, new: DataFrame, topic: str
             (F.coalesce(F.col("_end"), F.lit(0)) + F.row_number().over(within) - 1).alias("offset"),
         )
     )
+
+
+def produce_summary(produced: DataFrame) -> DataFrame:
+    """What a producer run reports: messages per topic, distinct keys, rounds over the keys,
+    and the first, last and next value sequence numbers.
+
+    ``produced`` has (topic, key, seq) for the records one run produced.
+    """
+    return produced.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.countDistinct("key").alias("keys"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+    ).select(
+        "topic", "messages", "keys",
+        F.ceil(F.col("messages") / F.col("keys")).cast("bigint").alias("rounds"),
+        "first_seq", "last_seq", (F.col("last_seq") + 1).alias("next_seq"),
+    )

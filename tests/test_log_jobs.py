@@ -129,3 +129,10 @@ def test_key_cardinality_within_error(spark, sf_small):
     got = {(r.topic, r.day): r.distinct_keys for r in logs.key_cardinality_approx(spark, sf_small).collect()}
     for k, keys in exact.items():
         assert abs(got[k] - len(keys)) <= 0.08 * len(keys) + 1
+
+
+def test_produce_summary_of_three_rounds(spark, sf_small, tmp_path):
+    row = logs.produce_summary(spark, sf_small, rounds=3, start_seq=5,
+                               log_dir=str(tmp_path / "log")).first()
+    assert (row.messages, row.keys, row.rounds, row.first_seq, row.last_seq, row.next_seq) == \
+        (15, 5, 3, 5, 19, 20)

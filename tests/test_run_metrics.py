@@ -74,3 +74,19 @@ def test_acceptance_shape(tables):
     assert out["AC4"].passed is True
     assert out["AC5"].passed is False
     assert out["AC2"].failing == 2  # runs a and b have no latency samples
+
+
+def test_run_artifacts_round_trip(spark, sf_small, tmp_path):
+    from ledgerline.plans import runs as run_plans
+
+    out = str(tmp_path / "results")
+    read_back = run_plans.run_artifacts(spark, sf_small, out_dir=out)
+    built = rm.run_artifacts(*(spark.read.parquet(f"{sf_small}/{n}.parquet")
+                               for n in ("bench_runs", "bench_samples", "bench_latencies")))
+    assert read_back.schema.simpleString() == built.schema.simpleString()
+    assert sorted(map(str, read_back.collect())) == sorted(map(str, built.collect()))
+    tput = {r.run_id: r.records_in_per_sec for r in
+            rm.run_throughput(rm.measured_samples(spark.read.parquet(f"{sf_small}/bench_samples.parquet"),
+                                                  spark.read.parquet(f"{sf_small}/bench_runs.parquet"))).collect()}
+    for r in read_back.collect():
+        assert r.metrics.records_in_per_sec == tput.get(r.run_id)
