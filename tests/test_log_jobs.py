@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import logs
-from tests import reference_payloads as ref
+from tests import plain_payloads as plain
 from tests.test_functions import py_murmur2
 
 
@@ -25,9 +25,9 @@ def _partition_counts(data_dir):
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_json_upper_value_matches_reference(spark, request, which):
+def test_json_upper_value_matches_plain_python(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    want = {(r["topic"], r["partition"], r["offset"]): ref.json_upper_value(r["value"]) for r in _log(data_dir)}
+    want = {(r["topic"], r["partition"], r["offset"]): plain.json_upper_value(r["value"]) for r in _log(data_dir)}
     got = {(r.topic, r.partition, r.offset): r.value_out
            for r in logs.json_upper_value(spark, data_dir).collect()}
     assert got.keys() == want.keys()
@@ -69,7 +69,7 @@ def test_key_partition_and_misrouted(spark, sf_small):
     assert mis == {t: (keyed[t], misrouted.get(t, 0)) for t in keyed}
 
 
-def test_log_from_offsets_matches_reference(spark, sf_small):
+def test_log_from_offsets_matches_plain_python(spark, sf_small):
     specs = pq.read_table(f"{sf_small}/handoff_specs.parquet").to_pylist()
     listed = {(r["topic"], r["partition"]) for r in
               pq.read_table(f"{sf_small}/topic_partitions.parquet").to_pylist()}
