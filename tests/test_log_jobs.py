@@ -6,7 +6,6 @@ import zlib
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.plans import logs
 from tests import plain_payloads as plain

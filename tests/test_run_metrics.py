@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.operators import run_metrics as rm
 from ledgerline.sources.tables import BENCH_LATENCIES, BENCH_RUNS, BENCH_SAMPLES
