@@ -234,7 +234,7 @@ def trip_loads_to_table(spark: SparkSession, stream: DataFrame, table: str, chec
         spark.catalog.refreshTable(table)
         stored = spark.table(table).join(touched, ["load_id"], "left_semi").select(*trips.TABLE_COLUMNS)
         merged = rows.unionByName(stored).dropDuplicates().checkpoint()
-        (merged.select(*trips.STORED_COLUMNS).repartition("load_id")
+        (merged.select(*trips.STORED_COLUMNS).repartitionByRange("load_id", "trip_id")
          .write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True))
         spark.catalog.refreshTable(table)
 
