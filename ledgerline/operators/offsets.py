@@ -259,12 +259,13 @@ def _all_pairs(groups: DataFrame, topics: DataFrame) -> DataFrame:
     """Every group with every listed topic.
 
     The show-all report and the per-topic error rows are by definition the
-    full grid of groups and topics, so this product is the requested output.
-    Both sides are cluster metadata (listed groups, listed topics); Spark
-    replicates the topic list only if its measured size is under the broadcast
-    threshold and otherwise runs a distributed cartesian product.
+    full grid of groups and topics. The listed topics (cluster metadata) are
+    gathered once into one array by a scalar subquery, and each group row
+    expands over it, so the group side stays partitioned as it is and no
+    join is needed.
     """
-    return groups.crossJoin(topics)
+    topic_list = topics.select(F.sort_array(F.collect_set("topic"))).scalar()
+    return groups.select("*", F.explode(topic_list).alias("topic"))
 
 
 def error_rows(listed: DataFrame, fetch_errors: DataFrame, topics: DataFrame) -> DataFrame:
