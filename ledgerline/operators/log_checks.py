@@ -178,3 +178,29 @@ def discard_counts(log: DataFrame) -> DataFrame:
     """
     whole_row = F.struct(*[F.col(c) for c in log.columns])
     return log.groupBy("topic").agg(F.count(whole_row).alias("rows"))
+
+
+def partition_balance(log: DataFrame, partitions: DataFrame) -> DataFrame:
+    """Per listed partition: records and payload bytes held, its share of the topic's
+    records and its records over the topic's mean per listed partition (1.0 is even).
+
+    One partial aggregate over the distinct positions gives the per-partition
+    numbers; topic totals come from the per-partition table (one row per
+    partition), so skew in the data never concentrates in a task.
+    """
+    per = records(log).groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(F.coalesce(byte_length(F.col("value")), F.lit(0))).cast("bigint").alias("value_bytes"),
+    )
+    grid = offsets.listed_partitions(partitions).join(per, ["topic", "partition"], "left").select(
+        "topic", "partition",
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce("value_bytes", F.lit(0)).cast("bigint").alias("value_bytes"),
+    )
+    totals = grid.groupBy("topic").agg(
+        F.sum("records").alias("_total"), F.count(F.lit(1)).alias("_n"))
+    return grid.join(totals, ["topic"]).select(
+        "topic", "partition", "records", "value_bytes",
+        F.try_divide(F.col("records").cast("double"), F.col("_total")).alias("records_share"),
+        F.try_divide(F.col("records") * F.col("_n"), F.col("_total").cast("double")).alias("skew_ratio"),
+    )

@@ -167,6 +167,21 @@ WHERE r.topic = (SELECT topic FROM handoff_specs WHERE spec_id = 1)
   AND (k.start_offset IS NULL OR r."offset" >= k.start_offset)
 """
 
+PARTITION_BALANCE_SQL = _RECORDS_SQL + """,
+per AS (
+  SELECT p.topic, p."partition", count(r."offset") AS records,
+    CAST(coalesce(sum(coalesce(octet_length(r."value"), 0)), 0) AS BIGINT) AS value_bytes
+  FROM (SELECT DISTINCT topic, "partition" FROM topic_partitions) p
+  LEFT JOIN rec r ON r.topic = p.topic AND r."partition" = p."partition"
+  GROUP BY p.topic, p."partition"
+),
+tot AS (SELECT topic, sum(records) AS total, count(*) AS n FROM per GROUP BY topic)
+SELECT per.topic, per."partition", per.records, per.value_bytes,
+  CASE WHEN tot.total <> 0 THEN per.records / tot.total END AS records_share,
+  CASE WHEN tot.total <> 0 THEN per.records * tot.n / tot.total END AS skew_ratio
+FROM per JOIN tot USING (topic)
+"""
+
 LOG_DISCARD_COUNT_SQL = 'SELECT topic, count(*) AS "rows" FROM log_records GROUP BY topic'
 
 
@@ -320,6 +335,12 @@ def key_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_checks.key_partition(t.log_records, t.topic_partitions)
 
 
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and bytes per listed partition against the topic's mean, to expose partition skew."""
+    t = _t(spark, data_dir)
+    return log_checks.partition_balance(t.log_records, t.topic_partitions)
+
+
 def topic_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_checks.topic_hourly_volume(_t(spark, data_dir).log_records)
 
