@@ -350,11 +350,22 @@ def key_cardinality_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01
 
 
 def payload_kinds(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Payload kinds per topic; records with invalid UTF-8 or broken JSON go to a quarantine folder."""
-    classified = log_checks.classify_payloads(_t(spark, data_dir).log_records)
-    bad = classified.where(F.col("kind").isin("bad_utf8", "bad_json"))
-    bad.write.parquet(quarantine_dir or new_work_dir(spark, "payload-quarantine"))
-    return log_checks.payload_kinds(classified)
+    """Payload kinds per topic; records with invalid UTF-8 or broken JSON go to a quarantine folder.
+
+    Payloads are parsed once: the slim (position, kind) result is checkpointed
+    to the shared checkpoint folder, the counts come from it, and the
+    quarantined records are fetched from the log by a join on their positions,
+    without parsing anything again.
+    """
+    from ledgerline.session import shared_dir
+
+    log = _t(spark, data_dir).log_records
+    shared_dir(spark)
+    kinds = log_checks.classify_payloads(log).select(*logs.POSITION, "kind").checkpoint()
+    bad = kinds.where(F.col("kind").isin("bad_utf8", "bad_json"))
+    quarantined = log.join(bad, logs.POSITION).dropDuplicates(logs.POSITION)
+    quarantined.write.parquet(quarantine_dir or new_work_dir(spark, "payload-quarantine"))
+    return log_checks.payload_kinds(kinds)
 
 
 def log_discard_count(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:

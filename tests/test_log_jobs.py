@@ -135,3 +135,16 @@ def test_produce_summary_of_three_rounds(spark, sf_small, tmp_path):
                                log_dir=str(tmp_path / "log")).first()
     assert (row.messages, row.keys, row.rounds, row.first_seq, row.last_seq, row.next_seq) == \
         (15, 5, 3, 5, 19, 20)
+
+
+def test_payload_kinds_quarantine(spark, odd_dir, tmp_path):
+    from ledgerline.operators import log_checks
+
+    q = str(tmp_path / "q")
+    counts = {(r.topic, r.kind): r.records for r in logs.payload_kinds(spark, odd_dir, quarantine_dir=q).collect()}
+    classified = log_checks.classify_payloads(spark.read.parquet(f"{odd_dir}/log_records.parquet"))
+    want = {(r.topic, r.kind): r["count"] for r in classified.groupBy("topic", "kind").count().collect()}
+    assert counts == want
+    stored = spark.read.parquet(q)
+    assert stored.count() == sum(v for (t, k), v in want.items() if k in ("bad_utf8", "bad_json"))
+    assert stored.select("topic", "partition", "offset").distinct().count() == stored.count()
