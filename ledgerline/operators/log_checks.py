@@ -133,11 +133,23 @@ def key_partition(log: DataFrame, partitions: DataFrame) -> DataFrame:
     )
 
 
+def value_sizes(log: DataFrame, *cols: str) -> DataFrame:
+    """Position, ``cols`` and the payload's byte length (0 for null) as ``value_bytes``.
+
+    Jobs that only need a payload's size take it here, before the position
+    dedupe, so the dedupe shuffle moves a number per record instead of the
+    payload itself.
+    """
+    return log.select(*POSITION, *cols,
+                      F.coalesce(byte_length(F.col("value")), F.lit(0)).alias("value_bytes"))
+
+
 def topic_hourly_volume(log: DataFrame) -> DataFrame:
-    recs = records(log).withColumn("hour", F.date_trunc("hour", F.col("timestamp")))
+    recs = records(value_sizes(log, "key", "timestamp")).withColumn(
+        "hour", F.date_trunc("hour", F.col("timestamp")))
     return recs.groupBy("topic", "hour").agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(F.coalesce(byte_length(F.col("value")), F.lit(0))).cast("bigint").alias("value_bytes"),
+        F.sum("value_bytes").cast("bigint").alias("value_bytes"),
         F.countDistinct("key").alias("keys"),
         F.count(F.when(F.col("key").isNull(), True)).alias("null_keys"),
     )
@@ -152,8 +164,12 @@ def key_cardinality_approx(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def classify_payloads(log: DataFrame) -> DataFrame:
-    """Every record with its payload kind."""
-    return records(log).withColumn("kind", jp.payload_kind(F.col("value")))
+    """Every record's position with its payload kind.
+
+    Rows are classified where they are read and only (position, kind) goes
+    through the dedupe shuffle; exact copies of a row get the same kind.
+    """
+    return records(log.select(*POSITION, jp.payload_kind(F.col("value")).alias("kind")))
 
 
 def payload_kinds(classified: DataFrame) -> DataFrame:
@@ -161,9 +177,13 @@ def payload_kinds(classified: DataFrame) -> DataFrame:
 
 
 def device_readings(log: DataFrame) -> DataFrame:
-    """W2's parse-and-map step: device id and value from each JSON payload."""
-    parsed = records(log).select(*POSITION, "key", "timestamp",
-                                 jp.device_reading(F.col("value")).alias("_r"))
+    """W2's parse-and-map step: device id and value from each JSON payload.
+
+    Payloads are parsed where they are read; the dedupe shuffle moves the parsed
+    fields, not the payload.
+    """
+    parsed = records(log.select(*POSITION, "key", "timestamp",
+                                jp.device_reading(F.col("value")).alias("_r")))
     return parsed.where(F.col("_r").isNotNull()).select(
         *POSITION, "key", "timestamp", "_r.device_id", "_r.value"
     )
@@ -188,9 +208,9 @@ def partition_balance(log: DataFrame, partitions: DataFrame) -> DataFrame:
     numbers; topic totals come from the per-partition table (one row per
     partition), so skew in the data never concentrates in a task.
     """
-    per = records(log).groupBy("topic", "partition").agg(
+    per = records(value_sizes(log)).groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
-        F.sum(F.coalesce(byte_length(F.col("value")), F.lit(0))).cast("bigint").alias("value_bytes"),
+        F.sum("value_bytes").cast("bigint").alias("value_bytes"),
     )
     grid = offsets.listed_partitions(partitions).join(per, ["topic", "partition"], "left").select(
         "topic", "partition",

@@ -361,7 +361,7 @@ def payload_kinds(spark: SparkSession, data_dir: str, quarantine_dir: str | None
 
     log = _t(spark, data_dir).log_records
     shared_dir(spark)
-    kinds = log_checks.classify_payloads(log).select(*logs.POSITION, "kind").checkpoint()
+    kinds = log_checks.classify_payloads(log).checkpoint()
     bad = kinds.where(F.col("kind").isin("bad_utf8", "bad_json"))
     quarantined = log.join(bad, logs.POSITION).dropDuplicates(logs.POSITION)
     quarantined.write.parquet(quarantine_dir or new_work_dir(spark, "payload-quarantine"))

@@ -151,6 +151,16 @@ def latest_versions(spark: SparkSession, out_dir: str, key_cols: list[str], sche
     return latest.select(*key_cols, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
+def _keyed_sizes(stream: DataFrame) -> DataFrame:
+    """Keyed records with the payload reduced to its byte length (null for a null payload).
+
+    The size is taken before the dedupe so the dedupe's shuffle and the state
+    rows carry a number instead of the payload.
+    """
+    return stream.where(F.col("key").isNotNull()).select(
+        *POSITION, "key", "timestamp", byte_length(F.col("value")).alias("value_size"))
+
+
 WINDOW_COLUMNS = ["topic", "key", "window_start", "window_end", "records",
                   "value_bytes_sum", "value_bytes_min", "value_bytes_max"]
 
@@ -158,8 +168,8 @@ WINDOW_COLUMNS = ["topic", "key", "window_start", "window_end", "records",
 def keyed_window_counts(stream: DataFrame, size: str = "1 minute",
                         delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
     """W3: per topic, key and tumbling event-time window, record count and value-size stats."""
-    recs = unique_records(stream, delay).where(F.col("key").isNotNull())
-    size_bytes = byte_length(F.col("value"))
+    recs = unique_records(_keyed_sizes(stream), delay)
+    size_bytes = F.col("value_size")
     return (
         recs.groupBy("topic", "key", F.window("timestamp", size).alias("w"))
         .agg(F.count(F.lit(1)).alias("records"),
@@ -177,12 +187,12 @@ STATE_COLUMNS = ["topic", "key", "records", "first_ts", "last_ts", "value_bytes"
 
 def keyed_running_state(stream: DataFrame, delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
     """W3 variant: running count, time range, bytes and last offset per (topic, key)."""
-    recs = unique_records(stream, delay).where(F.col("key").isNotNull())
+    recs = unique_records(_keyed_sizes(stream), delay)
     return recs.groupBy("topic", "key").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
-        F.sum(F.coalesce(byte_length(F.col("value")), F.lit(0))).cast("bigint").alias("value_bytes"),
+        F.sum(F.coalesce(F.col("value_size"), F.lit(0))).cast("bigint").alias("value_bytes"),
         F.max("offset").alias("last_offset"),
     )
 
