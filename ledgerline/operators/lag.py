@@ -164,3 +164,57 @@ def stale_groups(groups: DataFrame, commits: DataFrame, members: DataFrame) -> D
         .join(last, ["group_id"])
         .select("group_id", "state", "partitions_with_offset", "last_commit_at")
     )
+
+
+def stalled_partitions(groups: DataFrame, partitions: DataFrame, commits: DataFrame,
+                       log: DataFrame, min_stall_seconds: float = 3600.0,
+                       as_of=None) -> DataFrame:
+    """Partitions where a group is behind the log end and its offset has stopped moving.
+
+    For each listed group and listed partition with a valid current offset
+    below the log end, the trailing run of committed rows at that same offset
+    starts at ``since_commit_seq`` (``since_at``); ``commits_at_offset`` counts
+    the commits in that run (more than one: the consumer is alive and commits,
+    but does not advance). ``stalled_seconds`` is the time from ``since_at`` to
+    ``as_of``, by default the latest commit time in the history, so the check
+    runs on the commit clock alone. Rows stalled for at least
+    ``min_stall_seconds`` are returned.
+
+    Two partial aggregates over the commit history (the last commit at another
+    offset, then the first commit after it) replace an ordered scan, so a
+    group with a very long history never sits in one task.
+    """
+    triple = ["group_id", "topic", "partition"]
+    history = commits.where(F.col("txn_state") == "committed").select(
+        *triple, "committed_offset", "commit_seq", "committed_at")
+    behind = (
+        offsets.valid_offsets(commits, partitions, groups)
+        .join(partition_ends(partitions, log), ["topic", "partition"])
+        .where(F.col("log_end_offset") > F.col("committed_offset"))
+        .select(*triple, F.col("committed_offset").alias("_current"), "log_end_offset")
+    )
+    with_current = history.join(behind, triple)
+    moved = with_current.groupBy(*triple).agg(
+        F.max(F.when(F.col("committed_offset") != F.col("_current"), F.col("commit_seq")))
+        .alias("_moved_seq"))
+    trailing = (
+        with_current.join(moved, triple)
+        .where(F.col("_moved_seq").isNull() | (F.col("commit_seq") > F.col("_moved_seq")))
+        .groupBy(*triple, "_current", "log_end_offset")
+        .agg(F.min(F.struct("commit_seq", "committed_at")).alias("_first"),
+             F.countDistinct("commit_seq").alias("commits_at_offset"))
+    )
+    if as_of is None:
+        now = history.select(F.max("committed_at")).scalar()
+    else:
+        now = F.lit(as_of).cast("timestamp")
+    stalled = (F.unix_micros(now) - F.unix_micros(F.col("_first.committed_at"))) / F.lit(1e6)
+    return trailing.select(
+        *triple,
+        F.col("_current").alias("committed_offset"), "log_end_offset",
+        (F.col("log_end_offset") - F.col("_current")).alias("lag"),
+        F.col("_first.commit_seq").alias("since_commit_seq"),
+        F.col("_first.committed_at").alias("since_at"),
+        "commits_at_offset",
+        stalled.alias("stalled_seconds"),
+    ).where(F.col("stalled_seconds") >= F.lit(float(min_stall_seconds)))

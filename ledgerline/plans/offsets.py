@@ -241,6 +241,42 @@ FROM consumer_groups g JOIN v USING (group_id) JOIN last USING (group_id)
 WHERE g.group_id NOT IN (SELECT group_id FROM group_members)
 """
 
+STALLED_PARTITIONS_SQL = _BASE_SQL + _LOG_END_SQL + """,
+hist AS (SELECT DISTINCT group_id, topic, "partition", committed_offset, commit_seq, committed_at
+         FROM offset_commits WHERE txn_state = 'committed'),
+behind AS (
+  SELECT c.group_id, c.topic, c."partition", c.committed_offset AS cur, e.log_end_offset
+  FROM listed_cur c JOIN log_end e USING (topic, "partition")
+  WHERE c.committed_offset <> -1001 AND e.log_end_offset > c.committed_offset
+),
+moved AS (
+  SELECT b.group_id, b.topic, b."partition",
+    max(CASE WHEN h.committed_offset <> b.cur THEN h.commit_seq END) AS moved_seq
+  FROM behind b JOIN hist h USING (group_id, topic, "partition")
+  GROUP BY b.group_id, b.topic, b."partition"
+),
+run AS (
+  SELECT b.group_id, b.topic, b."partition", b.cur, b.log_end_offset,
+    min(h.commit_seq) AS since_seq, count(DISTINCT h.commit_seq) AS commits_at_offset
+  FROM behind b JOIN moved m USING (group_id, topic, "partition")
+  JOIN hist h USING (group_id, topic, "partition")
+  WHERE m.moved_seq IS NULL OR h.commit_seq > m.moved_seq
+  GROUP BY b.group_id, b.topic, b."partition", b.cur, b.log_end_offset
+),
+since AS (
+  SELECT r.*, (SELECT min(h.committed_at) FROM hist h
+               WHERE h.group_id = r.group_id AND h.topic = r.topic AND h."partition" = r."partition"
+                 AND h.commit_seq = r.since_seq) AS since_at,
+    (SELECT max(committed_at) FROM offset_commits WHERE txn_state = 'committed') AS as_of
+  FROM run r
+)
+SELECT group_id, topic, "partition", cur AS committed_offset, log_end_offset,
+  log_end_offset - cur AS lag, since_seq AS since_commit_seq, since_at, commits_at_offset,
+  (epoch_us(as_of) - epoch_us(since_at)) / 1e6 AS stalled_seconds
+FROM since
+WHERE (epoch_us(as_of) - epoch_us(since_at)) / 1e6 >= 3600
+"""
+
 POSITIONS_EXPORT_SQL = """
 WITH parts AS (SELECT DISTINCT topic, "partition" FROM topic_partitions),
 cur AS (
@@ -401,6 +437,14 @@ def assigned_without_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag.assigned_without_offset(t.group_members, t.offset_commits)
 
 
+def stalled_partitions(spark: SparkSession, data_dir: str,
+                       min_stall_seconds: float = 3600.0) -> DataFrame:
+    """Partitions a group lags on whose committed offset has not moved for a while."""
+    t = _t(spark, data_dir)
+    return lag.stalled_partitions(t.consumer_groups, t.topic_partitions, t.offset_commits,
+                                  t.log_records, min_stall_seconds)
+
+
 def stale_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return lag.stale_groups(t.consumer_groups, t.offset_commits, t.group_members)
