@@ -96,6 +96,45 @@ def run_latency_percentiles(measured_lat: DataFrame) -> DataFrame:
     )
 
 
+def _octave(v: Column) -> Column:
+    """The power-of-two bucket of a latency: 0 below 1 ms, else k for [2^(k-1), 2^k) ms.
+
+    ``log2`` gives the exponent up to rounding; the estimate is corrected
+    against exact powers of two, so values on a bucket edge land in the upper
+    bucket.
+    """
+    est = F.floor(F.log2(v)).cast("int")
+    exp = (F.when(F.pow(F.lit(2.0), est) > v, est - 1)
+           .when(F.pow(F.lit(2.0), est + 1) <= v, est + 1)
+           .otherwise(est))
+    return F.when(v < 1, F.lit(0)).otherwise(exp + 1)
+
+
+def run_latency_histogram(measured_lat: DataFrame) -> DataFrame:
+    """Per run, measured latencies counted in power-of-two buckets, with the cumulative share.
+
+    ``lower_ms`` is inclusive and ``upper_ms`` exclusive; the first bucket
+    (everything under 1 ms, clock-skewed negative samples included) has no
+    lower bound. Only non-empty buckets are returned. NaN samples are ignored.
+    The counts are a partial aggregate; the running share runs over the bucket
+    rows of a run (a few dozen), never over the samples.
+    """
+    v = F.col("latency_ms")
+    counts = (
+        measured_lat.where(v.isNotNull() & ~F.isnan(v))
+        .groupBy("run_id", _octave(v).alias("bucket")).agg(F.count(F.lit(1)).alias("samples"))
+    )
+    per_run = Window.partitionBy("run_id")
+    upto = per_run.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    return counts.select(
+        "run_id", "bucket",
+        F.when(F.col("bucket") > 0, F.pow(F.lit(2.0), F.col("bucket") - 1)).alias("lower_ms"),
+        F.pow(F.lit(2.0), F.col("bucket")).alias("upper_ms"),
+        "samples",
+        (F.sum("samples").over(upto) / F.sum("samples").over(per_run)).alias("cumulative_share"),
+    )
+
+
 def run_latency_percentiles_approx(measured_lat: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Sketch-based p50, p95 and p99 per run (rank error at most 1/accuracy of the count)."""
     return approx_percentiles(measured_lat, ["run_id"], "latency_ms", LATENCY_PROBS, accuracy)

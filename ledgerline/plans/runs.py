@@ -54,6 +54,23 @@ SELECT run_id, count(*) AS samples, quantile_cont(latency_ms, 0.5) AS p50_ms,
 FROM ml GROUP BY run_id
 """
 
+RUN_LATENCY_HISTOGRAM_SQL = _MEASURED_SQL + """,
+est AS (SELECT run_id, latency_ms AS v, CAST(floor(log2(latency_ms)) AS INTEGER) AS e
+        FROM ml WHERE NOT isnan(latency_ms) AND latency_ms >= 1),
+b AS (
+  SELECT run_id, 1 + CASE WHEN pow(2.0, e) > v THEN e - 1 WHEN pow(2.0, e + 1) <= v THEN e + 1 ELSE e END
+    AS bucket FROM est
+  UNION ALL
+  SELECT run_id, 0 AS bucket FROM ml WHERE NOT isnan(latency_ms) AND latency_ms < 1
+),
+c AS (SELECT run_id, bucket, count(*) AS samples FROM b GROUP BY run_id, bucket)
+SELECT run_id, bucket, CASE WHEN bucket > 0 THEN pow(2.0, bucket - 1) END AS lower_ms,
+  pow(2.0, bucket) AS upper_ms, samples,
+  sum(samples) OVER (PARTITION BY run_id ORDER BY bucket) / sum(samples) OVER (PARTITION BY run_id)
+    AS cumulative_share
+FROM c
+"""
+
 RUN_CHECKPOINT_STATS_SQL = _MEASURED_SQL + """
 SELECT run_id, avg(checkpoint_ms) AS checkpoint_ms_avg, max(checkpoint_ms) AS checkpoint_ms_max,
   avg(alignment_ms) AS alignment_ms_avg, max(alignment_ms) AS alignment_ms_max,
@@ -179,6 +196,12 @@ def run_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rm.run_latency_percentiles(rm.measured_latencies(t.bench_latencies, t.bench_runs))
 
 
+def run_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the measured latency distribution in power-of-two millisecond buckets."""
+    t = _t(spark, data_dir)
+    return rm.run_latency_histogram(rm.measured_latencies(t.bench_latencies, t.bench_runs))
+
+
 def run_latency_percentiles_approx(spark: SparkSession, data_dir: str,
                                    accuracy: int = 10000) -> DataFrame:
     t = _t(spark, data_dir)

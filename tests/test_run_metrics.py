@@ -89,3 +89,25 @@ def test_run_artifacts_round_trip(spark, sf_small, tmp_path):
                                                   spark.read.parquet(f"{sf_small}/bench_runs.parquet"))).collect()}
     for r in read_back.collect():
         assert r.metrics.records_in_per_sec == tput.get(r.run_id)
+
+
+def test_latency_histogram_bucket_edges(spark):
+    from ledgerline.operators.run_metrics import run_latency_histogram
+
+    values = [0.5, -0.2, 1.0, 1.999, 2.0, 3.0, 4.0, 1023.999, 1024.0, float("nan"), 2.0 ** 29, 2.0 ** 29 - 1]
+    lat = spark.createDataFrame([("r", 10, v) for v in values] + [("s", 10, 7.0)],
+                                "run_id string, elapsed_sec bigint, latency_ms double")
+    got = {(r.run_id, r.bucket): (r.lower_ms, r.upper_ms, r.samples, r.cumulative_share)
+           for r in run_latency_histogram(lat).collect()}
+    n = len(values) - 1
+    assert got == {
+        ("r", 0): (None, 1.0, 2, 2 / n),
+        ("r", 1): (1.0, 2.0, 2, 4 / n),
+        ("r", 2): (2.0, 4.0, 2, 6 / n),
+        ("r", 3): (4.0, 8.0, 1, 7 / n),
+        ("r", 10): (512.0, 1024.0, 1, 8 / n),
+        ("r", 11): (1024.0, 2048.0, 1, 9 / n),
+        ("r", 29): (2.0 ** 28, 2.0 ** 29, 1, 10 / n),
+        ("r", 30): (2.0 ** 29, 2.0 ** 30, 1, 11 / n),
+        ("s", 3): (4.0, 8.0, 1, 1.0),
+    }
