@@ -178,14 +178,17 @@ def stalled_partitions(groups: DataFrame, partitions: DataFrame, commits: DataFr
     but does not advance). ``stalled_seconds`` is the time from ``since_at`` to
     ``as_of``, by default the latest commit time in the history, so the check
     runs on the commit clock alone. Rows stalled for at least
-    ``min_stall_seconds`` are returned.
+    ``min_stall_seconds`` are returned. Commit rows without a ``commit_seq``
+    cannot be placed in the history and are left out of the run.
 
     Two partial aggregates over the commit history (the last commit at another
     offset, then the first commit after it) replace an ordered scan, so a
     group with a very long history never sits in one task.
     """
     triple = ["group_id", "topic", "partition"]
-    history = commits.where(F.col("txn_state") == "committed").select(
+    history = commits.where(
+        (F.col("txn_state") == "committed") & F.col("commit_seq").isNotNull()
+    ).select(
         *triple, "committed_offset", "commit_seq", "committed_at")
     behind = (
         offsets.valid_offsets(commits, partitions, groups)

@@ -243,7 +243,7 @@ WHERE g.group_id NOT IN (SELECT group_id FROM group_members)
 
 STALLED_PARTITIONS_SQL = _BASE_SQL + _LOG_END_SQL + """,
 hist AS (SELECT DISTINCT group_id, topic, "partition", committed_offset, commit_seq, committed_at
-         FROM offset_commits WHERE txn_state = 'committed'),
+         FROM offset_commits WHERE txn_state = 'committed' AND commit_seq IS NOT NULL),
 behind AS (
   SELECT c.group_id, c.topic, c."partition", c.committed_offset AS cur, e.log_end_offset
   FROM listed_cur c JOIN log_end e USING (topic, "partition")
