@@ -163,13 +163,27 @@ def key_cardinality_approx(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def classify_payloads(log: DataFrame) -> DataFrame:
+BAD_KINDS = ("bad_utf8", "bad_json")
+
+
+def classify_payloads(log: DataFrame, keep_bad_rows: bool = False) -> DataFrame:
     """Every record's position with its payload kind.
 
     Rows are classified where they are read and only (position, kind) goes
-    through the dedupe shuffle; exact copies of a row get the same kind.
+    through the dedupe shuffle; exact copies of a row get the same kind. With
+    ``keep_bad_rows``, records of a bad kind also carry their key, value and
+    timestamp (null for all other records), so a quarantine of broken payloads
+    comes from the same pass, without a second read of the log or a join.
     """
-    return records(log.select(*POSITION, jp.payload_kind(F.col("value")).alias("kind")))
+    classified = log.select(*POSITION, "key", "value", "timestamp",
+                            jp.payload_kind(F.col("value")).alias("kind"))
+    if keep_bad_rows:
+        bad = F.col("kind").isin(*BAD_KINDS)
+        classified = classified.select(
+            *POSITION, "kind", *[F.when(bad, F.col(c)).alias(c) for c in ("key", "value", "timestamp")])
+    else:
+        classified = classified.select(*POSITION, "kind")
+    return records(classified)
 
 
 def payload_kinds(classified: DataFrame) -> DataFrame:

@@ -352,20 +352,20 @@ def key_cardinality_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01
 def payload_kinds(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Payload kinds per topic; records with invalid UTF-8 or broken JSON go to a quarantine folder.
 
-    Payloads are parsed once: the slim (position, kind) result is checkpointed
-    to the shared checkpoint folder, the counts come from it, and the
-    quarantined records are fetched from the log by a join on their positions,
-    without parsing anything again.
+    The log is read and parsed once: each record's (position, kind), plus the
+    full row for records of a bad kind only, is checkpointed to the shared
+    checkpoint folder. The counts and the quarantine both come from that
+    table, so the log is neither read again nor joined.
     """
     from ledgerline.session import shared_dir
 
     log = _t(spark, data_dir).log_records
     shared_dir(spark)
-    kinds = log_checks.classify_payloads(log).checkpoint()
-    bad = kinds.where(F.col("kind").isin("bad_utf8", "bad_json"))
-    quarantined = log.join(bad, logs.POSITION).dropDuplicates(logs.POSITION)
+    kinds = log_checks.classify_payloads(log, keep_bad_rows=True).checkpoint()
+    quarantined = kinds.where(F.col("kind").isin(*log_checks.BAD_KINDS)).select(
+        *logs.POSITION, "key", "value", "timestamp", "kind")
     quarantined.write.parquet(quarantine_dir or new_work_dir(spark, "payload-quarantine"))
-    return log_checks.payload_kinds(kinds)
+    return log_checks.payload_kinds(kinds.select(*logs.POSITION, "kind"))
 
 
 def log_discard_count(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
