@@ -267,7 +267,7 @@ since AS (
   SELECT r.*, (SELECT min(h.committed_at) FROM hist h
                WHERE h.group_id = r.group_id AND h.topic = r.topic AND h."partition" = r."partition"
                  AND h.commit_seq = r.since_seq) AS since_at,
-    (SELECT max(committed_at) FROM offset_commits WHERE txn_state = 'committed') AS as_of
+    (SELECT max(committed_at) FROM hist) AS as_of
   FROM run r
 )
 SELECT group_id, topic, "partition", cur AS committed_offset, log_end_offset,
