@@ -6,6 +6,7 @@ import zlib
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import logs
 from tests import plain_payloads as plain
@@ -148,3 +149,9 @@ def test_payload_kinds_quarantine(spark, odd_dir, tmp_path):
     stored = spark.read.parquet(q)
     assert stored.count() == sum(v for (t, k), v in want.items() if k in ("bad_utf8", "bad_json"))
     assert stored.select("topic", "partition", "offset").distinct().count() == stored.count()
+    # Quarantined rows carry the log's own key, value and timestamp.
+    log = spark.read.parquet(f"{odd_dir}/log_records.parquet").dropDuplicates(["topic", "partition", "offset"])
+    same = stored.alias("q").join(log.alias("l"), ["topic", "partition", "offset"]).where(
+        F.col("q.key").eqNullSafe(F.col("l.key")) & F.col("q.value").eqNullSafe(F.col("l.value"))
+        & F.col("q.timestamp").eqNullSafe(F.col("l.timestamp")) & F.col("q.value").isNotNull())
+    assert same.count() == stored.count()
