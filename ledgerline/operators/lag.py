@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators import offsets
+from ledgerline.operators.percentiles import exact_percentiles
 from ledgerline.operators.sequence import previous_value
 
 
@@ -137,6 +138,48 @@ def commit_rewinds(commits: DataFrame) -> DataFrame:
     )
 
 
+def commit_intervals(commits: DataFrame) -> DataFrame:
+    """Per group and topic: how often the group commits, from its commit history.
+
+    Over committed rows with a sequence number (exact repeats once): the
+    commits, the partitions they cover, the first and last commit time, and
+    the gap in seconds between each commit and the previous commit of the same
+    partition (by ``commit_seq``), summarised as its median (interpolated) and
+    largest value. A gap can be negative where commit times do not follow the
+    sequence. Groups whose partitions have one commit each get null gaps.
+
+    The previous commit per partition comes from the two-level bucketed window
+    and the median from the histogram rank selection, so neither a long
+    history nor a busy group is held in one task.
+    """
+    triple = ["group_id", "topic", "partition"]
+    committed = (
+        commits.where((F.col("txn_state") == "committed") & F.col("commit_seq").isNotNull())
+        .dropDuplicates()
+        .select(*triple, "commit_seq", "committed_at",
+                F.unix_micros("committed_at").alias("_us"))
+    )
+    # Gaps stay in whole microseconds until the end: their median is then an
+    # integer or a half, exact in floating point, and seconds are one division.
+    gaps = previous_value(committed, triple, "commit_seq", "_us", "_prev_us").withColumn(
+        "_gap_us", F.col("_us") - F.col("_prev_us"))
+    per_group = gaps.groupBy("group_id", "topic").agg(
+        F.count(F.lit(1)).alias("commits"),
+        F.countDistinct("partition").alias("partitions"),
+        F.min("committed_at").alias("first_commit_at"),
+        F.max("committed_at").alias("last_commit_at"),
+        (F.max("_gap_us") / F.lit(1e6)).alias("max_gap_s"),
+    )
+    medians = exact_percentiles(gaps, ["group_id", "topic"], "_gap_us", {"_median_us": 0.5})
+    return per_group.join(
+        medians.select("group_id", "topic", (F.col("_median_us") / F.lit(1e6)).alias("median_gap_s")),
+        [per_group["group_id"].eqNullSafe(medians["group_id"]),
+         per_group["topic"].eqNullSafe(medians["topic"])],
+        "left",
+    ).select(per_group["group_id"], per_group["topic"], "commits", "partitions",
+             "first_commit_at", "last_commit_at", "median_gap_s", "max_gap_s")
+
+
 def assigned_without_offset(members: DataFrame, commits: DataFrame) -> DataFrame:
     """Assigned partitions on which the group holds no valid current offset."""
     assigned = (

@@ -277,6 +277,22 @@ FROM since
 WHERE (epoch_us(as_of) - epoch_us(since_at)) / 1e6 >= 3600
 """
 
+COMMIT_INTERVALS_SQL = """
+WITH h AS (
+  SELECT DISTINCT * FROM offset_commits WHERE txn_state = 'committed' AND commit_seq IS NOT NULL
+),
+g AS (
+  SELECT group_id, topic, "partition", committed_at,
+    epoch_us(committed_at) - epoch_us(lag(committed_at) OVER (
+       PARTITION BY group_id, topic, "partition" ORDER BY commit_seq)) AS gap_us
+  FROM h
+)
+SELECT group_id, topic, count(*) AS commits, count(DISTINCT "partition") AS partitions,
+  min(committed_at) AS first_commit_at, max(committed_at) AS last_commit_at,
+  quantile_cont(gap_us, 0.5) / 1e6 AS median_gap_s, max(gap_us) / 1e6 AS max_gap_s
+FROM g GROUP BY group_id, topic
+"""
+
 POSITIONS_EXPORT_SQL = """
 WITH parts AS (SELECT DISTINCT topic, "partition" FROM topic_partitions),
 cur AS (
@@ -445,6 +461,11 @@ def stalled_partitions(spark: SparkSession, data_dir: str,
                                   t.log_records, min_stall_seconds)
 
 
+def commit_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group and topic: commit count, time span and the gaps between a partition's commits."""
+    return lag.commit_intervals(_t(spark, data_dir).offset_commits)
+
+
 def stale_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return lag.stale_groups(t.consumer_groups, t.offset_commits, t.group_members)
