@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import packing, quality, simhash, toxicity
+from ledgerline.llm import chat, embedding_dedup, extraction, forest, mixing, packing, quality, simhash, toxicity
 from ledgerline.llm.labelled import fold
 from ledgerline.llm.tables import read_corpus
 
@@ -44,3 +44,28 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens packed into training sequences."""
     return packing.pack(read_corpus(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extraction.extract(read_corpus(spark, data_dir, "pages"))
+
+
+def chat_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation's turns with recovered roles, in canonical form."""
+    return chat.format_chats(read_corpus(spark, data_dir, "conversations"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sampling probability and draw of every document, with sources, languages and topics flattened."""
+    return mixing.mix(read_corpus(spark, data_dir, "documents")).drop("ticket")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth one, by inner product."""
+    return forest.nearest(read_corpus(spark, data_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return embedding_dedup.near_duplicates(read_corpus(spark, data_dir, "embeddings"))
