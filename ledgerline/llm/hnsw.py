@@ -115,10 +115,24 @@ class Graph:
             rows, nodes = np.repeat(rows, nodes.shape[1]), nodes.ravel()
 
 
+def _complete(linked: np.ndarray, vectors: np.ndarray, least: float) -> None:
+    """Compare members with what their first and last links are linked with, until that finds nothing more."""
+    while True:
+        some = np.flatnonzero(linked.sum(1) > 1)
+        via_first = linked[some].argmax(1)
+        via_last = linked.shape[1] - 1 - linked[some][:, ::-1].argmax(1)
+        rows, columns = np.nonzero((linked[via_first] | linked[via_last]) & ~linked[some])
+        close = np.einsum("ij,ij->i", vectors[some[rows]], vectors[columns]) >= least
+        if not close.any():
+            return
+        rows, columns = some[rows[close]], columns[close]
+        linked[rows, columns] = linked[columns, rows] = True
+
+
 def links_within(graph: Graph, queries: np.ndarray, own: np.ndarray | None, least: float, audit: int = 256) -> np.ndarray:
     """Which members have a cosine of at least ``least`` with which queries, as a queries x members table of booleans.
 
-    ``own`` gives the queries' own places if they are members. A query whose
+    ``own`` is given if the queries are the members themselves, in their order. A query whose
     whole beam is that close gets a wider one. Then an audit compares evenly
     spread queries with all members; while one misses a link, all beams widen.
     """
@@ -147,6 +161,7 @@ def links_within(graph: Graph, queries: np.ndarray, own: np.ndarray | None, leas
             wide *= 4
         if own is not None:
             linked[:, own] |= linked[:, own].T
+            _complete(linked, queries, least)
         if beam >= n or not (truth & ~linked[checked]).any():
             return linked
         beam *= 2

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat, embedding_dedup, extraction, forest, mixing, packing, quality, simhash, toxicity
+from ledgerline.llm import chat, embedding_dedup, extraction, forest, mixing, packing, passages, quality, simhash, toxicity
 from ledgerline.llm.labelled import fold
 from ledgerline.llm.tables import read_corpus
 
@@ -58,7 +58,7 @@ def chat_turns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling probability and draw of every document, with sources, languages and topics flattened."""
-    return mixing.mix(read_corpus(spark, data_dir, "documents")).drop("ticket")
+    return mixing.mix(read_corpus(spark, data_dir, "documents"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +69,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return embedding_dedup.near_duplicates(read_corpus(spark, data_dir, "embeddings"))
+
+
+def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of fifty words or more that several documents share, and which document keeps each."""
+    return passages.repeated_passages(read_corpus(spark, data_dir, "documents")).drop("doc")

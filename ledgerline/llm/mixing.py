@@ -30,14 +30,13 @@ DIMENSIONS = ("source", "lang", "topic")
 
 
 def described(docs: DataFrame, topics: dict[str, str] = TOPICS) -> DataFrame:
-    """``docs`` with their topic and tokens (words, and one for the document's end)."""
+    """``source, lang``, the topic, the tokens (words, and one for the document's end) and the whole row as ``document``."""
     topic = F.lit("general")
     for name, pattern in reversed(topics.items()):
         topic = F.when(F.col("text").rlike(pattern), name).otherwise(topic)
-    words = F.size(F.split(F.trim("text"), r"\s+"))
-    return docs.select("doc_id", "source", "lang", F.coalesce(topic, F.lit("general")).alias("topic"),
-                       (F.when(F.length(F.trim("text")) > 0, words).otherwise(0) + 1).cast("long").alias("tokens"),
-                       F.xxhash64("doc_id", "text").alias("ticket"))
+    text = F.trim("text")
+    words = F.when(F.length(text) > 0, F.size(F.split(text, r"\s+"))).otherwise(0)
+    return docs.select("source", "lang", topic.alias("topic"), (words + 1).cast("long").alias("tokens"), F.struct("*").alias("document"))
 
 
 def _same(a: DataFrame, b: DataFrame, columns: tuple[str, ...]) -> Column:
@@ -80,6 +79,18 @@ def flattened(cells: DataFrame, name: str, keep: float, flatten: float) -> DataF
     return sums.join(F.broadcast(total)).select(name, (keep * F.col("all") * F.pow("sum", F.lit(flatten)) / F.col("powers")).alias("goal"))
 
 
+def weighed(docs: DataFrame, targets: dict[str, DataFrame] | None, keep: float, flatten: float, topics: dict[str, str], seed: int) -> DataFrame:
+    """The described rows with their ``probability`` and the draw, ``sampled``."""
+    rows = described(docs, topics)
+    cells = stored(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "cells")
+    targets = targets or {name: stored(flattened(cells, name, keep, flatten), "targets") for name in DIMENSIONS}
+    fitted = rake(cells, targets).select(
+        *(F.col(name).alias(f"cell_{name}") for name in DIMENSIONS), (F.col("wanted") / F.col("tokens")).alias("probability"))
+    same = [F.col(name).eqNullSafe(F.col(f"cell_{name}")) for name in DIMENSIONS]
+    draw = F.pmod(F.xxhash64("document.doc_id", "document.text", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    return rows.join(fitted, same).withColumn("sampled", draw < F.col("probability"))
+
+
 def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float = KEEP, flatten: float = FLATTEN,
         topics: dict[str, str] = TOPICS, seed: int = 0) -> DataFrame:
     """Sampling probabilities that bring sources, languages and topics to their targets.
@@ -91,11 +102,11 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: floa
     repeated rows share it. Null sources and languages are groups of their own;
     null and empty texts count one token. Other columns are ignored.
     """
-    rows = described(docs, topics)
-    cells = stored(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "cells")
-    targets = targets or {name: stored(flattened(cells, name, keep, flatten), "targets") for name in DIMENSIONS}
-    fitted = rake(cells, targets).select(*DIMENSIONS, (F.col("wanted") / F.col("tokens")).alias("probability"))
-    draw = F.pmod(F.xxhash64("ticket", F.lit(seed)), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    return rows.join(fitted, _same(rows, fitted, DIMENSIONS)).select(
-        rows["doc_id"], rows["source"], rows["lang"], rows["topic"], "tokens", "probability",
-        (draw < F.col("probability")).alias("sampled"), "ticket")
+    return weighed(docs, targets, keep, flatten, topics, seed).select(
+        "document.doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
+
+
+def sample(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float = KEEP, flatten: float = FLATTEN,
+           topics: dict[str, str] = TOPICS, seed: int = 0) -> DataFrame:
+    """The rows that :func:`mix` keeps, with all their columns."""
+    return weighed(docs, targets, keep, flatten, topics, seed).where("sampled").select("document.*")

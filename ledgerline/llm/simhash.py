@@ -29,6 +29,8 @@ SEGMENTS = ((0, 22), (22, 21), (43, 21))
 #: Buckets above this many fingerprints are compared as pairs of blocks, in different tasks.
 BLOCK = 4096
 CHUNK = 1 << 16
+#: Tells rows apart that share a doc_id; rows that repeat exactly share it too.
+ROW = "xxhash64(doc_id, text)"
 
 
 def fingerprint(text: str | None, words_per_shingle: int = SHINGLE_WORDS) -> int:
@@ -50,14 +52,14 @@ def fingerprint(text: str | None, words_per_shingle: int = SHINGLE_WORDS) -> int
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fp`` (the fingerprint's bits as a signed long) for every row of ``docs``."""
+    """``doc_id, row, fp`` for every row of ``docs``: a hash of id and text, and the fingerprint's bits as a signed long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), pa.array(fps.view(np.int64))], ["doc_id", "row", "fp"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fp long")
+    return docs.select("doc_id", F.expr(ROW).alias("row"), "text").mapInArrow(run, "doc_id long, row long, fp long")
 
 
 def _segment(i: int) -> Column:
@@ -155,6 +157,17 @@ def _spanning(group: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(a or [group[:0]]), np.concatenate(b or [group[:0]])
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id, row, fp, group, component_id`` for every row; ``group`` is one fingerprint of the group."""
+    marked = stored(fingerprints(docs, shingle_words), "fingerprints")
+    distinct = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct")
+    joined = connected_components(links(distinct.select("fp"), max_bits))
+    named = distinct.join(joined, F.col("fp") == F.col("node"), "left") \
+        .select("fp", "first_id", F.coalesce("component", "fp").alias("group"))
+    smallest = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    return marked.join(named.join(smallest, "group").select("fp", "group", "component_id"), "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -165,26 +178,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     belongs to its group but never names one, so a group of only null ids has a
     null component_id. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    marked = stored(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    grouped = connected_components(links(distinct.select("fp"), max_bits))
-    named = distinct.join(grouped, F.col("fp") == F.col("node"), "left") \
-        .select("fp", "first_id", F.coalesce("component", "fp").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = named.join(smallest, "component").select("fp", "component_id")
-    return marked.join(classes, "fp").select(
+    return _grouped(docs, shingle_words, max_bits).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents that stand for their group of near-duplicates, with all their columns.
+    """One document of each group of near-duplicates, with all its columns.
 
-    One row of each group stays, the one with the smallest doc_id; of several
-    such rows, the one whose text hashes lowest. Groups whose doc_ids are all
-    null keep one row too.
+    The row with the smallest doc_id stays; of several, the one whose text hashes
+    lowest. A row without a doc_id stays only if its whole group has none.
     """
-    digest = F.coalesce(F.xxhash64("text"), F.lit(0))
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    texts = docs.select("doc_id", digest.alias("digest"), "text")
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "fingerprint").distinct()
-    return texts.join(first, "doc_id")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
+    chosen = _grouped(docs, shingle_words, max_bits).groupBy("group").agg(F.min(order).alias("first")).select("first.row")
+    whole = docs.select(F.expr(ROW).alias("row"), F.struct("*").alias("document"))
+    return whole.join(chosen, "row", "left_semi").dropDuplicates(["row"]).select("document.*")

@@ -246,3 +246,13 @@ def score(docs: DataFrame, scorer: Scorer) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+
+
+def without_toxic(docs: DataFrame, scorer: Scorer, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([scorer.score(text.as_py()) < threshold for text in batch.column("text")], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
