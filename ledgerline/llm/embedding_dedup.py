@@ -78,7 +78,9 @@ def shard_links(classes: DataFrame, least: float, shard: int = SHARD) -> DataFra
             "id": np.concatenate((ids[some], a[real])), "links": np.concatenate((counts[some], np.zeros(real.sum(), np.int64))),
             "other": pa.concat_arrays([pa.nulls(int(some.sum()), pa.int64()), pa.array(b[real], pa.int64())])})
 
-    return pairs.groupBy("label", "a", "b").applyInArrow(compare, "id long, links long, other long")
+    # A fixed number of partitions: groups are few and heavy, so small ones must not be merged into one task.
+    tasks = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pairs.repartition(tasks, "label", "a", "b").groupBy("label", "a", "b").applyInArrow(compare, "id long, links long, other long")
 
 
 def near_duplicates(vectors: DataFrame, least: float = COSINE, shard: int = SHARD) -> DataFrame:
