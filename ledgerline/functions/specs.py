@@ -36,8 +36,9 @@ def spec_entries(specs: DataFrame, partitions: DataFrame, spec_col: str = "spec"
     listed = partitions.select("topic", "partition").distinct().withColumn("_listed", F.lit(True))
     parsed = parsed.join(listed, ["topic", "partition"], "left")
     base_status = (
-        F.when(F.col("partition").isNull() | F.col("start_offset").isNull(), "malformed")
-        .when(F.col("start_offset") < 0, "negative_offset")
+        F.when(~F.col("_entry").rlike(ENTRY_PATTERN), "malformed")
+        .when(F.coalesce("start_offset", F.lit(0)) < 0, "negative_offset")
+        .when(F.col("start_offset").isNull(), "malformed")
         .when(F.col("_listed").isNull(), "unknown_partition")
     )
     staged = parsed.withColumn("_status", base_status)

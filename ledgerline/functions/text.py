@@ -34,8 +34,8 @@ def strip_edge_controls(text: Column) -> Column:
 
 
 def upper_text(text: Column) -> Column:
-    """Full Unicode uppercasing (one character may become several, as ß to SS)."""
-    return F.upper(text)
+    """Full Unicode uppercasing (one character may become several, as ß to SS), whatever the JVM's locale."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
 
 
 def byte_length(col: Column) -> Column:

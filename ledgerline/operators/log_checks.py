@@ -204,14 +204,13 @@ def device_readings(log: DataFrame) -> DataFrame:
 
 
 def discard_counts(log: DataFrame) -> DataFrame:
-    """Rows per topic, counted over the whole row so every column is read and evaluated.
+    """Rows per topic, with every column read.
 
-    Counting a struct of all columns keeps key and value in the scan (a plain
-    count would let the optimizer read the topic column only), while nothing
-    but the counts is kept.
+    A plain count would let the optimizer read the topic only. Here each row is
+    counted by the sign of a hash of all its columns, so all of them are needed.
     """
-    whole_row = F.struct(*[F.col(c) for c in log.columns])
-    return log.groupBy("topic").agg(F.count(whole_row).alias("rows"))
+    digest = F.xxhash64(*log.columns)
+    return log.groupBy("topic").agg((F.count_if(digest >= 0) + F.count_if(digest < 0)).alias("rows"))
 
 
 def partition_balance(log: DataFrame, partitions: DataFrame) -> DataFrame:

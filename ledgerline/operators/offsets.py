@@ -344,7 +344,7 @@ def report_lines(report: DataFrame, partitions: DataFrame, groups: DataFrame, to
                 F.concat(F.lit("p"), F.col("partition").cast("string")),
                 F.concat(F.lit("committed="), _py_text(F.col("committed_offset"))),
                 F.concat(F.lit("invalid="), _py_text(F.col("offset_invalid"))),
-                F.concat(F.lit("meta="), _py_text(F.col("metadata"))),
+                F.concat(F.lit("meta="), F.coalesce(F.col("metadata"), F.lit("None"))),
             )
         ).alias("line"),
     )

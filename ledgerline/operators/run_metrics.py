@@ -358,7 +358,9 @@ def run_acceptance(facts: DataFrame, summary: DataFrame, max_cv: float = 0.15) -
         .agg(F.count(F.when(F.coalesce(F.col("_best"), F.lit(0)) < 2, True)).alias("failing"))
         .select(F.lit("AC3").alias("criterion"), "failing")
     )
-    twins = checkpoint_penalty(summary.where(F.col("tm").isNotNull()))
+    # Only the side without checkpoints must have been measured.
+    twins = checkpoint_penalty(summary.where(
+        F.col("tm").isNotNull() | (F.col("variables.checkpoint_interval_ms") > 0)))
     ac4 = twins.agg(F.when(F.count(F.lit(1)) > 0, F.lit(0)).otherwise(F.lit(1)).cast("bigint")
                     .alias("failing")).select(F.lit("AC4").alias("criterion"), "failing")
     w3 = summary.where((F.col("workload_id") == "W3") & F.col("tm").isNotNull()).select(

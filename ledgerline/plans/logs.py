@@ -16,7 +16,7 @@ from ledgerline.functions.specs import ENTRY_PATTERN, kept_positions, spec_valid
 from ledgerline.operators import log_checks, offsets
 from ledgerline.session import ensure_required_conf, new_work_dir
 from ledgerline.sources import logs
-from ledgerline.sources.tables import Tables
+from ledgerline.sources.tables import LOG_RECORDS, OFFSET_COMMITS, Tables, read_written
 
 DEVICE_TOPIC = "device-telemetry"
 # The position-list entry pattern, written for a SQL string literal.
@@ -235,26 +235,36 @@ def consume_limit(spark: SparkSession, data_dir: str, group: str | None = None,
     """A bounded read of at most ``n`` unread records; the new positions are committed.
 
     The commits are appended (with new commit_seq values) to a commit-history
-    folder; the read rows are returned.
+    folder; the read rows are returned. With the same ``commits_dir`` the next
+    read starts where this one ended.
+    """
+    return _consume(spark, data_dir, group, topic, n, commits_dir)[0]
+
+
+def _consume(spark: SparkSession, data_dir: str, group: str | None, topic: str, n: int,
+             commits_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """Read and commit; returns the read rows and the committed positions.
+
+    The few rows read are stored first, so what is committed, and returned, is
+    exactly what was read.
     """
     t = _t(spark, data_dir)
     g = _group(t, group, topic)
-    read = logs.consume_limit(t.log_records, t.offset_commits, g, topic, n)
-    new = logs.append_commits(t.offset_commits, logs.commit_positions(read, g))
-    new.write.mode("append").parquet(commits_dir or new_work_dir(spark, "consumer-commits"))
-    return read
+    commits_dir = commits_dir or new_work_dir(spark, "consumer-commits")
+    history = t.offset_commits.unionByName(read_written(spark, commits_dir, OFFSET_COMMITS))
+    read_dir = new_work_dir(spark, "consumer-read")
+    logs.consume_limit(t.log_records, history, g, topic, n).write.parquet(read_dir)
+    read = spark.read.parquet(read_dir)
+    positions = logs.commit_positions(read, g)
+    top = history.agg(F.max("commit_seq")).first()[0] or 0
+    logs.append_commits(positions, top).write.mode("append").parquet(commits_dir)
+    return read, positions
 
 
 def commit_positions(spark: SparkSession, data_dir: str, group: str | None = None,
                      topic: str = DEVICE_TOPIC, n: int = 5, commits_dir: str | None = None) -> DataFrame:
     """Positions a group commits after a bounded read, appended to the commit history."""
-    t = _t(spark, data_dir)
-    g = _group(t, group, topic)
-    read = logs.consume_limit(t.log_records, t.offset_commits, g, topic, n)
-    positions = logs.commit_positions(read, g)
-    new = logs.append_commits(t.offset_commits, positions)
-    new.write.mode("append").parquet(commits_dir or new_work_dir(spark, "consumer-commits"))
-    return positions
+    return _consume(spark, data_dir, group, topic, n, commits_dir)[1]
 
 
 def log_append(spark: SparkSession, data_dir: str, topic: str = DEVICE_TOPIC, rounds: int = 3,
@@ -262,16 +272,19 @@ def log_append(spark: SparkSession, data_dir: str, topic: str = DEVICE_TOPIC, ro
     """Append generated device messages to a topic, routed by key; returns their positions.
 
     The records are written to a log folder partitioned by topic and partition.
+    With the same ``log_dir`` the next append continues after this one.
     """
     t = _t(spark, data_dir)
+    log_dir = log_dir or new_work_dir(spark, "log-append")
+    log = t.log_records.unionByName(read_written(spark, log_dir, LOG_RECORDS))
     new = logs.device_messages(rounds, start_seq, spark=spark)
-    appended = logs.log_append(t.log_records, t.topic_partitions, new, topic).cache()
+    placed_dir = new_work_dir(spark, "log-append-placed")
+    logs.log_append(log, t.topic_partitions, new, topic).write.parquet(placed_dir)
+    appended = spark.read.parquet(placed_dir)
     (appended.select("topic", "partition", "offset", "key", "value",
                      F.current_timestamp().alias("timestamp"))
-     .write.partitionBy("topic", "partition").mode("append")
-     .parquet(log_dir or new_work_dir(spark, "log-append")))
-    out = appended.select("seq", "key", "value", "topic", "partition", "offset")
-    return out
+     .write.partitionBy("topic", "partition").mode("append").parquet(log_dir))
+    return appended.select("seq", "key", "value", "topic", "partition", "offset")
 
 
 def produce_summary(spark: SparkSession, data_dir: str, topic: str = DEVICE_TOPIC, rounds: int = 3,
@@ -409,4 +422,6 @@ def w2_parse_map(spark: SparkSession, data_dir: str, topic: str = DEVICE_TOPIC,
                     F.encode(F.to_json(F.struct("device_id", "value")), "UTF-8").alias("value"),
                     "timestamp")
          .write.partitionBy("topic", "partition").mode("append").parquet(write_back_dir))
+    else:
+        out.write.format("noop").mode("overwrite").save()
     return out

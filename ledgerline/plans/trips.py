@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import trips
 from ledgerline.session import ensure_required_conf, new_work_dir
@@ -136,24 +137,42 @@ def trip_table_drop(spark: SparkSession, data_dir: str, database: str | None = N
     return spark.createDataFrame(rows, "step string, object string, rows bigint, exists_after boolean")
 
 
-def trip_upsert_latest(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Merge all loads into a current-trips table (one trip, latest load's rows) and return it."""
-    current = trips.upsert_latest(_loads(spark, data_dir))
-    target_dir = target_dir or new_work_dir(spark, "trips-current")
-    current.write.parquet(target_dir)
-    return spark.read.parquet(target_dir).select(*trips.TABLE_COLUMNS, "corrections")
-
+def trip_upsert_latest(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE,
+                       table: str | None = None) -> DataFrame:
+    """Merge the loads into a current-trips table (one trip, latest load's rows) and return it.
 
-def trip_quality_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    The table is kept: called again with the same ``table``, the job merges only
+    the loads that are newer than those it holds.
+    """
+    name = f"`{database}`.`{table or _fresh_table()}`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    loads = _loads(spark, data_dir)
+    if spark.catalog.tableExists(name):
+        target = spark.table(name)
+        newest = target.agg(F.max("load_id")).first()[0]
+        loads = loads if newest is None else loads.where(F.col("load_id") > newest)
+    else:
+        target = trips.upsert_latest(loads.limit(0))
+    # A table can't be overwritten while it is read, so the merged rows are stored first.
+    merged_dir = new_work_dir(spark, "trips-merged")
+    trips.merge_into(target, loads).write.parquet(merged_dir)
+    spark.read.parquet(merged_dir).write.mode("overwrite").saveAsTable(name)
+    return spark.table(name).select(*trips.TABLE_COLUMNS, "corrections")
+
+
+def trip_quality_check(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE,
+                       table: str | None = None) -> DataFrame:
     """Per load, rows failing each check (and passing rows as 'ok').
 
-    One pass writes every row under ``out_dir`` partitioned by its check: the
-    ``check=ok`` folder is the clean trips table and every other ``check=...``
-    folder is the quarantine for that failure, kept apart from the clean rows.
-    The counts are then read back from what was written.
+    Passing rows go to the trips table ``table``, failing ones with their check
+    to ``<table>_quarantine``, both in the catalog. The rows are checked once.
     """
-    flagged = trips.quality_flags(_loads(spark, data_dir))
-    out_dir = out_dir or new_work_dir(spark, "trips-quality")
-    flagged.write.partitionBy("check").parquet(f"{out_dir}/flagged")
-    stored = spark.read.parquet(f"{out_dir}/flagged")
-    return trips.quality_counts(stored)
+    flagged_dir = new_work_dir(spark, "trips-checked")
+    trips.quality_flags(_loads(spark, data_dir)).write.partitionBy("check").parquet(flagged_dir)
+    checked = spark.read.parquet(flagged_dir)
+    table = table or _fresh_table()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    checked.where("check = 'ok'").select(*trips.TABLE_COLUMNS).write.saveAsTable(f"`{database}`.`{table}`")
+    checked.where("check != 'ok'").select(*trips.TABLE_COLUMNS, "check") \
+        .write.saveAsTable(f"`{database}`.`{table}_quarantine`")
+    return trips.quality_counts(checked)

@@ -105,14 +105,13 @@ def commit_positions(consumed: DataFrame, group) -> DataFrame:
     ).select(group_col.alias("group_id"), "topic", "partition", "committed_offset")
 
 
-def append_commits(commits: DataFrame, new_positions: DataFrame) -> DataFrame:
-    """Commit rows for new positions, numbered after the highest stored commit_seq."""
-    top = commits.select(F.max("commit_seq")).scalar()
+def append_commits(new_positions: DataFrame, top: int) -> DataFrame:
+    """Commit rows for new positions, numbered after ``top``, the highest stored commit_seq."""
     order = Window.orderBy("group_id", "topic", "partition")
     return new_positions.select(
         "group_id", "topic", "partition", "committed_offset",
         F.lit(None).cast("string").alias("metadata"),
-        (F.coalesce(top, F.lit(0)) + F.row_number().over(order)).alias("commit_seq"),
+        (F.lit(top) + F.row_number().over(order)).cast("bigint").alias("commit_seq"),
         F.lit("committed").alias("txn_state"),
         F.current_timestamp().alias("committed_at"),
     )

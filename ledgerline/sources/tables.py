@@ -8,6 +8,7 @@ Tables are stored as Parquet, one dataset per table, under a data folder:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -157,15 +158,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_table_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read one input table, stored as a single file in the data folder, as a stream.
+    """Read one input table as a stream, whether it is one file or a folder of part files.
 
-    A streaming file source watches a folder, so we watch the data folder and
-    keep only this table's file with a glob filter.
+    New part files of a folder are picked up. The streaming file source takes a
+    single file only through a pattern, so the path is written as one that
+    matches just this table. Fails at once when the table is missing.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def read_folder_stream(
@@ -178,6 +181,16 @@ def read_folder_stream(
     return reader.parquet(path)
 
 
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What a job has appended to a folder so far; no rows while the folder doesn't exist."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class Tables:
     """Lazy access to the tables of one data folder."""
 

@@ -10,11 +10,10 @@ share a sink. Sinks are exactly-once:
   a batch is replayed; the final value of a key is its row in the highest
   batch.
 
-Repeated records in an exported log are removed with
-``dropDuplicatesWithinWatermark`` on the position. Its state is bounded by a
-watermark on the record timestamp; the delay defaults to longer than any
-lateness in the log, and a run that drops a row as too late fails instead of
-silently losing it.
+Repeated records in an exported log are written once: each batch leaves out the
+positions that earlier batches have stored, however old they are. Only the
+windowed aggregate drops records, those later than its watermark delay, which
+bounds its state.
 """
 
 from __future__ import annotations
@@ -23,12 +22,14 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions import json_payloads as jp
 from ledgerline.functions.text import byte_length
+from ledgerline.operators import log_checks
 from ledgerline.sources.logs import POSITION
-from ledgerline.sources.tables import LOG_RECORDS, read_table_stream
+from ledgerline.sources.tables import read_table_stream
 
 STATE_STORES = {
     "heap": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
@@ -38,10 +39,6 @@ STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_DEDUPE_DELAY = "15 days"
 
 
-class RowsDroppedError(RuntimeError):
-    """A streaming run dropped rows as later than its watermark."""
-
-
 def log_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return read_table_stream(spark, data_dir, "log_records", max_files_per_trigger)
 
@@ -57,18 +54,20 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(availableNow=True)
 
 
-def run(query: StreamingQuery, fail_on_dropped: bool = True) -> StreamingQuery:
-    """Wait for a query to finish (an availableNow run) and check it lost no rows."""
+def run(query: StreamingQuery) -> StreamingQuery:
+    """Wait for a query that ends by itself once it has processed what is available."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    if fail_on_dropped:
-        dropped = sum(
-            op.get("numRowsDroppedByWatermark", 0)
-            for p in query.recentProgress for op in p.get("stateOperators", [])
-        )
-        if dropped:
-            raise RowsDroppedError(f"{dropped} rows arrived later than the watermark")
+    return query
+
+
+def catch_up(query: StreamingQuery) -> StreamingQuery:
+    """Let a continuously running query process what is available now, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return query
 
 
@@ -87,27 +86,48 @@ def with_state_store(spark: SparkSession, backend: str | None, start: Callable[[
             spark.conf.set(STATE_STORE_CONF, previous)
 
 
+def unique_to_folder(rows: DataFrame, out_dir: str, checkpoint_dir: str, trigger: str | None = None,
+                     query_name: str | None = None) -> StreamingQuery:
+    """Append each position of a stream to a folder exactly once; read it with :func:`delivered`.
+
+    Every batch has its own folder, overwritten if the batch is replayed. A
+    position is left out if another batch has stored it; only stored positions
+    within the batch's range of offsets are looked at, and only the three
+    position columns of them are read.
+    """
+    schema = rows.schema
+    numbered = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    rows.sparkSession.createDataFrame([], schema).write.mode("ignore").parquet(f"{out_dir}/batch_id=-1")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        span = batch.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
+        stored = batch.sparkSession.read.schema(numbered).parquet(out_dir).where(
+            (F.col("batch_id") != batch_id) & F.col("offset").between(span["low"], span["high"]))
+        new = batch.dropDuplicates(POSITION).join(stored.select(*POSITION), POSITION, "left_anti")
+        new.select(*schema.names).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    if query_name:
+        writer = writer.queryName(query_name)
+    return _trigger(writer, trigger).start()
+
+
+def delivered(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All records that :func:`unique_to_folder` has written."""
+    return spark.read.parquet(out_dir).drop("batch_id")
+
+
 def transform_to_files(
     stream: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
     value_fn: Callable[[Column], Column] = jp.json_upper_value,
     trigger: str | None = None,
-    delay: str = DEFAULT_DEDUPE_DELAY,
     query_name: str | None = None,
 ) -> StreamingQuery:
     """Rewrite each record's value and append the results, exactly once, to a folder."""
-    out = unique_records(stream, delay).select(
-        *POSITION, "key", value_fn(F.col("value")).alias("value_out"))
-    writer = (
-        out.writeStream.format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    return _trigger(writer, trigger).start()
+    out = stream.select(*POSITION, "key", value_fn(F.col("value")).alias("value_out"))
+    return unique_to_folder(out, out_dir, checkpoint_dir, trigger, query_name)
 
 
 def from_start_positions(stream: DataFrame, positions: DataFrame) -> DataFrame:
@@ -151,7 +171,7 @@ def latest_versions(spark: SparkSession, out_dir: str, key_cols: list[str], sche
     return latest.select(*key_cols, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
-def _keyed_sizes(stream: DataFrame) -> DataFrame:
+def keyed_sizes(stream: DataFrame) -> DataFrame:
     """Keyed records with the payload reduced to its byte length (null for a null payload).
 
     The size is taken before the dedupe so the dedupe's shuffle and the state
@@ -168,7 +188,7 @@ WINDOW_COLUMNS = ["topic", "key", "window_start", "window_end", "records",
 def keyed_window_counts(stream: DataFrame, size: str = "1 minute",
                         delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
     """W3: per topic, key and tumbling event-time window, record count and value-size stats."""
-    recs = unique_records(_keyed_sizes(stream), delay)
+    recs = unique_records(keyed_sizes(stream), delay)
     size_bytes = F.col("value_size")
     return (
         recs.groupBy("topic", "key", F.window("timestamp", size).alias("w"))
@@ -185,10 +205,12 @@ def keyed_window_counts(stream: DataFrame, size: str = "1 minute",
 STATE_COLUMNS = ["topic", "key", "records", "first_ts", "last_ts", "value_bytes", "last_offset"]
 
 
-def keyed_running_state(stream: DataFrame, delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
-    """W3 variant: running count, time range, bytes and last offset per (topic, key)."""
-    recs = unique_records(_keyed_sizes(stream), delay)
-    return recs.groupBy("topic", "key").agg(
+def keyed_running_state(sizes: DataFrame) -> DataFrame:
+    """W3 variant: running count, time range, bytes and last offset per (topic, key).
+
+    ``sizes`` streams the columns of :func:`keyed_sizes`, each position once.
+    """
+    return sizes.groupBy("topic", "key").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
@@ -210,10 +232,8 @@ def updates_to_folder(result: DataFrame, out_dir: str, checkpoint_dir: str,
 
 def discard_counts_to_folder(stream: DataFrame, out_dir: str, checkpoint_dir: str,
                              trigger: str | None = None) -> StreamingQuery:
-    """Per-topic row counts of a stream, every column evaluated, nothing else kept."""
-    whole_row = F.struct(*[F.col(c) for c in LOG_RECORDS.fieldNames()])
-    counts = stream.groupBy("topic").agg(F.count(whole_row).alias("rows"))
-    return updates_to_folder(counts, out_dir, checkpoint_dir, trigger)
+    """Per-topic row counts of a stream, every column read, nothing else kept."""
+    return updates_to_folder(log_checks.discard_counts(stream), out_dir, checkpoint_dir, trigger)
 
 
 def discard_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
