@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.labelled import fit_logistic, labelled_sample, sigmoid
 
 #: Labelled documents that terms are learned from, and terms looked at in detail, at most.
-SAMPLE, CANDIDATES = 12_000, 4000
+SAMPLE, CANDIDATES = 12_000, 2000
 #: Letters of the word beginnings that may become terms.
 SHORTEST, LONGEST = 3, 12
 #: Evidence (log-likelihood ratio) that a term needs.
@@ -218,11 +218,12 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, limit: int = SAMPLE)
 
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [sorted(beginnings(text.as_py()) & clean.keys()) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([pa.array(held, pa.list_(pa.string()))], ["terms"])
+            held = [sorted(places[term] for term in beginnings(text.as_py()) & places.keys()) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.list_(pa.int32()))], ["terms"])
 
-    toxic = sample.where("y = 1").select("text").mapInArrow(hold, "terms array<string>").collect()
-    scorer = Scorer(choose_terms(clean, clean_docs, [set(r.terms) for r in toxic]))
+    terms, places = list(clean), {term: i for i, term in enumerate(clean)}
+    toxic = sample.where("y = 1").select("text").mapInArrow(hold, "terms array<int>").toArrow().column("terms")
+    scorer = Scorer(choose_terms(clean, clean_docs, ({terms[i] for i in held.as_py()} for held in toxic)))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
