@@ -10,63 +10,61 @@ the table of cells goes through the passes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import stored
 
-#: Topics by the first pattern that a text matches; all other texts are "general".
+#: Topics by the marks that a text may contain, the first that applies; all other texts are "general".
 TOPICS = {
-    "legal": r"(?i)\b(licen[cs]ed?|copyright|warranty|lizenz|licence|licencia)\b",
-    "contact": r"[\w.+-]+@[\w-]+\.\w|\bhttps?://",
-    "tabular": r"\|[^|\n]*\|[^|\n]*\|",
+    "legal": ("icense", "icence", "icencia", "izenz", "opyright", "arranty"),
+    "contact": ("@", "http://", "https://"),
+    "tabular": (" | ",),
 }
 #: Share of all tokens to keep.
 KEEP = 0.9
 #: Targets are the present shares raised to this power: below 1, small groups gain.
 FLATTEN = 0.7
-PASSES, TOLERANCE = 8, 0.01
+PASSES, PASSES_A_JOB, TOLERANCE = 12, 3, 0.01
 DIMENSIONS = ("source", "lang", "topic")
 
 
-def described(docs: DataFrame, topics: dict[str, str] = TOPICS) -> DataFrame:
-    """``source, lang``, the topic, the tokens (words, and one for the document's end) and the whole row as ``document``."""
-    topic = F.lit("general")
-    for name, pattern in reversed(topics.items()):
-        topic = F.when(F.col("text").rlike(pattern), name).otherwise(topic)
-    text = F.trim("text")
-    words = F.when(F.length(text) > 0, F.size(F.split(text, r"\s+"))).otherwise(0)
-    return docs.select("source", "lang", topic.alias("topic"), (words + 1).cast("long").alias("tokens"), F.struct("*").alias("document"))
-
+def described(docs: DataFrame, topics: dict[str, tuple[str, ...]] = TOPICS) -> DataFrame:
+    """``source, lang``, the topic, the tokens and the whole row as ``document``.
 
-def _same(a: DataFrame, b: DataFrame, columns: tuple[str, ...]) -> Column:
-    """Equal in all columns, nulls too."""
-    test = F.lit(True)
-    for column in columns:
-        test &= a[column].eqNullSafe(b[column])
-    return test
+    Tokens are estimated by the pieces between single blanks, and one for the document's end.
+    """
+    topic = F.lit("general")
+    for name, marks in reversed(topics.items()):
+        topic = F.when(reduce(or_, (F.contains("text", F.lit(mark)) for mark in marks)), name).otherwise(topic)
+    pieces = F.when(F.length("text") > 0, F.size(F.split("text", " "))).otherwise(0)
+    return docs.select("source", "lang", topic.alias("topic"), (pieces + 1).cast("long").alias("tokens"), F.struct("*").alias("document"))
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], passes: int = PASSES, tolerance: float = TOLERANCE) -> DataFrame:
     """Fit ``wanted`` of the cells (their dimensions and ``tokens``) to the targets.
 
     ``targets`` holds for each dimension a table of its values and the tokens
-    wanted of each, ``goal``. A value without a goal keeps what it has. Stops
-    when no cell moves by more than ``tolerance`` of its tokens in a pass.
+    wanted of each, ``goal``. A value without a goal keeps what it has. The
+    result is stored every few passes; the fit ends when the last of them moved
+    no cell by more than ``tolerance`` of its tokens.
     """
     fitted = cells.withColumn("wanted", F.col("tokens").cast("double"))
-    for _ in range(passes):
-        before = fitted.withColumnRenamed("wanted", "before")
-        fitted = before.withColumn("wanted", F.col("before"))
-        for name, target in targets.items():
-            sums = fitted.groupBy(name).agg(F.sum("wanted").alias("sum"))
-            factors = sums.join(target, _same(sums, target, (name,))) \
-                .select(sums[name].alias("value"), (F.col("goal") / F.col("sum")).alias("factor"))
-            fitted = fitted.join(factors, fitted[name].eqNullSafe(factors["value"]), "left").withColumn(
-                "wanted", F.least(F.col("tokens"), F.col("wanted") * F.coalesce("factor", F.lit(1.0)))).drop("value", "factor")
+    for name, target in targets.items():
+        goals = target.select(F.col(name).alias("value"), F.col("goal").alias(f"goal_{name}"))
+        fitted = fitted.join(goals, fitted[name].eqNullSafe(goals["value"]), "left").drop("value")
+    for _ in range(0, passes, PASSES_A_JOB):
+        for _ in range(PASSES_A_JOB):
+            fitted = fitted.withColumn("before", F.col("wanted"))
+            for name in targets:
+                present = F.sum("wanted").over(Window.partitionBy(name))
+                factor = F.coalesce(F.col(f"goal_{name}") / present, F.lit(1.0))
+                fitted = fitted.withColumn("wanted", F.least(F.col("tokens"), F.col("wanted") * factor))
         fitted = stored(fitted, "raked")
         moved = fitted.agg(F.max(F.abs(F.col("wanted") - F.col("before")) / F.col("tokens"))).first()[0]
-        fitted = fitted.drop("before")
         if moved is None or moved <= tolerance:
             break
     return fitted
@@ -75,15 +73,15 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], passes: int = PASSES,
 def flattened(cells: DataFrame, name: str, keep: float, flatten: float) -> DataFrame:
     """Goals of one dimension: its present shares raised to a power, of ``keep`` of all tokens."""
     sums = cells.groupBy(name).agg(F.sum("tokens").alias("sum"))
-    total = sums.agg(F.sum("sum").alias("all"), F.sum(F.pow("sum", F.lit(flatten))).alias("powers"))
-    return sums.join(F.broadcast(total)).select(name, (keep * F.col("all") * F.pow("sum", F.lit(flatten)) / F.col("powers")).alias("goal"))
+    whole, powers = sums.agg(F.sum("sum"), F.sum(F.pow("sum", F.lit(flatten)))).first()
+    return sums.select(name, (F.pow("sum", F.lit(flatten)) * (keep * (whole or 0) / (powers or 1))).alias("goal"))
 
 
-def weighed(docs: DataFrame, targets: dict[str, DataFrame] | None, keep: float, flatten: float, topics: dict[str, str], seed: int) -> DataFrame:
+def weighed(docs: DataFrame, targets: dict[str, DataFrame] | None, keep: float, flatten: float, topics: dict[str, tuple[str, ...]], seed: int) -> DataFrame:
     """The described rows with their ``probability`` and the draw, ``sampled``."""
     rows = described(docs, topics)
     cells = stored(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "cells")
-    targets = targets or {name: stored(flattened(cells, name, keep, flatten), "targets") for name in DIMENSIONS}
+    targets = targets or {name: flattened(cells, name, keep, flatten) for name in DIMENSIONS}
     fitted = rake(cells, targets).select(
         *(F.col(name).alias(f"cell_{name}") for name in DIMENSIONS), (F.col("wanted") / F.col("tokens")).alias("probability"))
     same = [F.col(name).eqNullSafe(F.col(f"cell_{name}")) for name in DIMENSIONS]
@@ -92,7 +90,7 @@ def weighed(docs: DataFrame, targets: dict[str, DataFrame] | None, keep: float,
 
 
 def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float = KEEP, flatten: float = FLATTEN,
-        topics: dict[str, str] = TOPICS, seed: int = 0) -> DataFrame:
+        topics: dict[str, tuple[str, ...]] = TOPICS, seed: int = 0) -> DataFrame:
     """Sampling probabilities that bring sources, languages and topics to their targets.
 
     ``targets`` as for :func:`rake`; without them the present shares are
@@ -107,6 +105,6 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: floa
 
 
 def sample(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float = KEEP, flatten: float = FLATTEN,
-           topics: dict[str, str] = TOPICS, seed: int = 0) -> DataFrame:
+           topics: dict[str, tuple[str, ...]] = TOPICS, seed: int = 0) -> DataFrame:
     """The rows that :func:`mix` keeps, with all their columns."""
     return weighed(docs, targets, keep, flatten, topics, seed).where("sampled").select("document.*")
