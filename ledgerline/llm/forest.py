@@ -191,6 +191,8 @@ def nearest(vectors: DataFrame, query: str, k: int = 20, sample: int = SAMPLE, l
     found = members.groupBy(*keys).cogroup(probes.groupBy(*keys)).applyInArrow(compare, FOUND)
     # Trees share neighbours: one row for each, then the k+1 nearest distinct vectors and the copies behind them.
     found = found.groupBy("query", "found").agg(F.max("score").alias("score"))
+    by_score = Window.partitionBy("query").orderBy(F.col("score").desc())
+    found = found.withColumn("level", F.rank().over(by_score)).where(F.col("level") <= k + 1).drop("level")
     order = Window.partitionBy("query").orderBy(F.col("score").desc(), "first_id", "found")
     named = found.join(distinct.select("found", "ids", F.col("ids")[0].alias("first_id")), "found") \
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
