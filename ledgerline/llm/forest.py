@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +29,10 @@ SAMPLE, AUDIT = 20_000, 200
 TREES, LEAF = 3, 1500
 #: Share of the audited neighbours that the opened leaves must hold.
 RECALL = 0.97
-#: Vectors, and queries, that one task compares at once, at most.
-BLOCK = 4096
+#: Neighbouring leaves that one task searches together, so that it returns each query's best of all of them.
+SHELF = 16
+#: Vectors of a shelf, and queries, that one task holds, at most; and queries whose scores it holds at once.
+BLOCK, QUEUE, SLICE = 24_576, 4096, 256
 
 
 class Forest:
@@ -91,7 +94,8 @@ def _exact(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def _neighbours(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
-    at = _best(queries @ vectors.T, ids, k)
+    """The k best of the vectors for each query, found for a slice of the queries at a time."""
+    at = np.concatenate([_best(queries[i:i + SLICE] @ vectors.T, ids, k) for i in range(0, len(queries), SLICE)])
     return pd.DataFrame({
         "query": np.repeat(query_ids, at.shape[1]), "found": ids[at].ravel(),
         "score": _exact(queries[:, None, :], vectors[at]).ravel()})
@@ -125,6 +129,21 @@ def _audit(distinct: DataFrame, queries: np.ndarray, forest: Forest, k: int) ->
     return steps[min(len(steps) - 1, int(RECALL * len(steps)))] if steps else 1
 
 
+def _shelved(rows: DataFrame) -> DataFrame:
+    """One row for every shelf that holds some of a row's leaves, with those leaves."""
+    shelf = lambda leaf: F.floor(leaf / SHELF)
+    return rows.select("*", F.explode(F.array_distinct(F.transform("leaves", shelf))).alias("shelf")) \
+        .withColumn("leaves", F.filter("leaves", lambda leaf: shelf(leaf) == F.col("shelf")))
+
+
+def _by_leaf(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
+    """Vectors and ids of a group, and the positions of the rows that belong to each leaf."""
+    leaves = rows.column("leaves").combine_chunks()
+    row, leaf = pc.list_parent_indices(leaves).to_numpy(), pc.list_flatten(leaves).to_numpy()
+    return matrix(rows.column("embedding").combine_chunks()), rows.column("id").to_numpy(), \
+        {int(n): at.to_numpy() for n, at in pd.Series(row).groupby(leaf)}
+
+
 def nearest(vectors: DataFrame, query: str, k: int = 20, sample: int = SAMPLE, leaf: int = LEAF) -> DataFrame:
     """The ``k`` rows nearest to every row for which the condition ``query`` holds, itself left out.
 
@@ -163,31 +182,33 @@ def nearest(vectors: DataFrame, query: str, k: int = 20, sample: int = SAMPLE, l
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int64()))], ["id", "embedding", "leaves"])
 
     kind = "id long, embedding array<double>, leaves array<long>"
-    members = distinct.select("found", "embedding").mapInArrow(index, kind).select("id", "embedding", F.explode("leaves").alias("leaf"))
-    probes = asked.select("query", "embedding").mapInArrow(walk, kind).select("id", "embedding", F.explode("leaves").alias("leaf"))
-    sizes = {r["leaf"]: r["count"] for r in members.groupBy("leaf").count().collect()}  # a row for each leaf of the forest
-    visits = {r["leaf"]: r["count"] for r in probes.groupBy("leaf").count().collect()}
-    parts = spark.createDataFrame(
-        [(n, -(-sizes.get(n, 0) // BLOCK) or 1, -(-visits.get(n, 0) // BLOCK) or 1) for n in sizes.keys() | visits.keys()],
-        "leaf long, blocks int, queues int")
-    # A large leaf is cut into blocks and its queries into queues; each block meets each queue in one group.
+    members = _shelved(distinct.select("found", "embedding").mapInArrow(index, kind))
+    probes = _shelved(asked.select("query", "embedding").mapInArrow(walk, kind))
+    sizes = {r["shelf"]: r["count"] for r in members.groupBy("shelf").count().collect()}  # a row for every few leaves of the forest
+    visits = {r["shelf"]: r["count"] for r in probes.groupBy("shelf").count().collect()}
+    parts = F.broadcast(spark.createDataFrame(
+        [(n, -(-sizes.get(n, 0) // BLOCK) or 1, -(-visits.get(n, 0) // QUEUE) or 1) for n in sizes.keys() | visits.keys()],
+        "shelf long, blocks int, queues int"))
+    # A large shelf is cut into blocks and its queries into queues; each block meets each queue in one group.
     spread = lambda own, other: F.transform(F.sequence(F.lit(0), F.col(other) - 1), lambda x: F.struct(
         F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias("own"), x.alias("other")))
-    parts = F.broadcast(parts)
-    members = members.join(parts, "leaf").select("leaf", "id", "embedding", F.explode(spread("blocks", "queues")).alias("at")) \
-        .select("leaf", F.col("at.own").alias("block"), F.col("at.other").alias("queue"), "id", "embedding")
-    probes = probes.join(parts, "leaf").select("leaf", "id", "embedding", F.explode(spread("queues", "blocks")).alias("at")) \
-        .select("leaf", F.col("at.other").alias("block"), F.col("at.own").alias("queue"), "id", "embedding")
+    members = members.join(parts, "shelf").select("shelf", "id", "embedding", "leaves", F.explode(spread("blocks", "queues")).alias("at")) \
+        .select("shelf", F.col("at.own").alias("block"), F.col("at.other").alias("queue"), "id", "embedding", "leaves")
+    probes = probes.join(parts, "shelf").select("shelf", "id", "embedding", "leaves", F.explode(spread("queues", "blocks")).alias("at")) \
+        .select("shelf", F.col("at.other").alias("block"), F.col("at.own").alias("queue"), "id", "embedding", "leaves")
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not len(left) or not len(right):
-            near = pd.DataFrame({"query": [], "found": [], "score": []}).astype({"query": "int64", "found": "int64", "score": "float64"})
-        else:
-            a, b = (matrix(t.column("embedding").combine_chunks()) for t in (left, right))
-            near = _neighbours(b, right.column("id").to_numpy(), a, left.column("id").to_numpy(), k + 1)
-        return pa.Table.from_pandas(near, preserve_index=False)
-
-    keys = ("leaf", "block", "queue")
+        near = [pd.DataFrame({"query": [], "found": [], "score": []}).astype({"query": "int64", "found": "int64", "score": "float64"})]
+        if len(left) and len(right):
+            (vectors, ids, held), (queries, query_ids, wanted) = _by_leaf(left), _by_leaf(right)
+            for leaf in held.keys() & wanted.keys():
+                a, b = held[leaf], wanted[leaf]
+                near.append(_neighbours(queries[b], query_ids[b], vectors[a], ids[a], k + 1))
+        best = pd.concat(near).drop_duplicates(["query", "found"]) \
+            .sort_values(["query", "score", "found"], ascending=[True, False, True]).groupby("query").head(k + 1)
+        return pa.Table.from_pandas(best, preserve_index=False)
+
+    keys = ("shelf", "block", "queue")
     found = members.groupBy(*keys).cogroup(probes.groupBy(*keys)).applyInArrow(compare, FOUND)
     # Trees share neighbours: one row for each, then the k+1 nearest distinct vectors and the copies behind them.
     found = found.groupBy("query", "found").agg(F.max("score").alias("score"))
