@@ -37,12 +37,18 @@ def payload_decode(log: DataFrame) -> DataFrame:
     )
 
 
-def transform_values(log: DataFrame, fn, out_type: str | None = None) -> DataFrame:
+def transform_values(log: DataFrame, fn) -> DataFrame:
     """Apply a payload rewrite to every record, keeping position and key."""
-    out = fn(F.col("value"))
-    if out_type:
-        out = out.cast(out_type)
-    return records(log).select(*POSITION, "key", out.alias("value_out"))
+    return records(log).select(*POSITION, "key", fn(F.col("value")).alias("value_out"))
+
+
+def extract_values(log: DataFrame, fn) -> DataFrame:
+    """Like ``transform_values``, for rewrites that keep a few short fields of a payload.
+
+    They run where the log is read, so the shuffle that removes copies of a
+    position carries the short results rather than the payloads.
+    """
+    return records(log.select(*POSITION, "key", fn(F.col("value")).alias("value_out")))
 
 
 def duplicate_positions(log: DataFrame) -> DataFrame:

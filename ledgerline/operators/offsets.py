@@ -283,18 +283,19 @@ def error_rows(listed: DataFrame, fetch_errors: DataFrame, topics: DataFrame) ->
 
 
 def report_json(report: DataFrame) -> DataFrame:
-    """Each report row as one JSON object; normal and error rows have their own key sets.
+    """Each report row as one JSON object; normal, placeholder and error rows have their own key sets.
 
-    Nulls are kept in the normal shape (a null offset prints as JSON null).
+    Nulls are kept in the normal shape (a null offset prints as JSON null). A
+    placeholder row has the same keys and its note.
     """
-    normal = F.to_json(
-        F.struct("group_id", "topic", "partition", "committed_offset", "offset_invalid", "metadata"),
-        {"ignoreNullFields": "false"},
-    )
+    keys = ("group_id", "topic", "partition", "committed_offset", "offset_invalid", "metadata")
+    normal = F.to_json(F.struct(*keys), {"ignoreNullFields": "false"})
+    placeholder = F.to_json(F.struct(*keys, "note"), {"ignoreNullFields": "false"})
     error = F.to_json(F.struct("group_id", "error", "topic"), {"ignoreNullFields": "false"})
     return report.select(
         "group_id", "topic", "partition",
-        F.when(F.col("error").isNotNull(), error).otherwise(normal).alias("json"),
+        F.when(F.col("error").isNotNull(), error).when(F.col("note").isNotNull(), placeholder)
+        .otherwise(normal).alias("json"),
     )
 
 
@@ -345,6 +346,7 @@ def report_lines(report: DataFrame, partitions: DataFrame, groups: DataFrame, to
                 F.concat(F.lit("committed="), _py_text(F.col("committed_offset"))),
                 F.concat(F.lit("invalid="), _py_text(F.col("offset_invalid"))),
                 F.concat(F.lit("meta="), F.coalesce(F.col("metadata"), F.lit("None"))),
+                "note",  # placeholder rows only; a null adds no field
             )
         ).alias("line"),
     )

@@ -317,12 +317,12 @@ def plain_upper(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def handoff_projection(spark: SparkSession, data_dir: str, topic: str = DEVICE_TOPIC) -> DataFrame:
     log = _t(spark, data_dir).log_records.where(F.col("topic") == topic)
-    return log_checks.transform_values(log, jp.handoff_projection)
+    return log_checks.extract_values(log, jp.handoff_projection)
 
 
 def handoff_prefixed_value(spark: SparkSession, data_dir: str, topic: str = DEVICE_TOPIC) -> DataFrame:
     log = _t(spark, data_dir).log_records.where(F.col("topic") == topic)
-    return log_checks.transform_values(log, jp.handoff_prefixed_value)
+    return log_checks.extract_values(log, jp.handoff_prefixed_value)
 
 
 def hot_keys(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

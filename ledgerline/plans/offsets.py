@@ -321,65 +321,69 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
-def _report(spark: SparkSession, data_dir: str, **modes) -> DataFrame:
+def _report(spark: SparkSession, data_dir: str, topic: str | None = None, **modes) -> DataFrame:
+    """The offset report in the given modes, of every listed topic or of one, which must be listed."""
     t = _t(spark, data_dir)
+    partitions, commits = t.topic_partitions, t.offset_commits
+    if topic is not None:
+        partitions, commits = (table.where(F.col("topic") == topic) for table in (partitions, commits))
+        if partitions.isEmpty():
+            raise ValueError(f"unknown topic: {topic!r}")
     members = t.group_members if modes.get("assignment") else None
     return offsets.offset_report(
-        t.consumer_groups, t.topic_partitions, t.offset_commits, t.offset_fetch_errors,
-        members=members, **modes,
-    )
+        t.consumer_groups, partitions, commits, t.offset_fetch_errors, members=members, **modes)
 
 
-def offset_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups with a valid commit on a topic, one row per listed partition, every topic."""
-    return _report(spark, data_dir)
+def offset_report(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+    """Groups with a valid commit on a topic, one row per listed partition, of every topic or one."""
+    return _report(spark, data_dir, topic)
 
 
-def offset_report_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_report_assignment(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """Offset report that also covers assigned groups, with placeholders for failed lookups."""
-    return _report(spark, data_dir, assignment=True)
+    return _report(spark, data_dir, topic, assignment=True)
 
 
-def offset_report_show_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_report_show_all(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """Offset report over every listed group whose lookup did not fail."""
-    return _report(spark, data_dir, show_all=True)
+    return _report(spark, data_dir, topic, show_all=True)
 
 
-def offset_report_verbose(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_report_verbose(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """Default offset report plus an error row per failed lookup and topic."""
-    return _report(spark, data_dir, verbose=True)
+    return _report(spark, data_dir, topic, verbose=True)
 
 
-def offset_report_stable(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_report_stable(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """Default report where an open transactional commit counts as a failed lookup."""
-    return _report(spark, data_dir, stable=True)
+    return _report(spark, data_dir, topic, stable=True)
 
 
-def offset_report_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The verbose report for all topics as JSON Lines, written to a folder and returned."""
+def offset_report_json(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       topic: str | None = None, assignment: bool = False) -> DataFrame:
+    """The verbose report as JSON Lines, written to a folder and returned.
+
+    Covers all topics or one; with ``assignment`` also the assigned groups.
+    """
     out_dir = out_dir or new_work_dir(spark, "offset-report-json")
-    rows = offsets.report_json(_report(spark, data_dir, verbose=True))
+    rows = offsets.report_json(_report(spark, data_dir, topic, verbose=True, assignment=assignment))
     rows.select("json").write.mode("errorifexists").text(out_dir)
     return rows
 
 
 def offset_report_text(spark: SparkSession, data_dir: str, topic: str = "device-telemetry",
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, assignment: bool = False) -> DataFrame:
     """The command-line text rendering of the verbose report for one topic.
 
-    Fails on a topic that is not listed. The lines are written as a text file
-    (ordered by line number) and returned with their numbers.
+    Fails on a topic that is not listed. The lines are written as text files
+    that follow each other in line order and returned with their numbers. With
+    ``assignment`` the report also covers the assigned groups.
     """
     t = _t(spark, data_dir)
-    if t.topic_partitions.where(F.col("topic") == topic).isEmpty():
-        raise ValueError(f"unknown topic: {topic!r}")
-    report = offsets.offset_report(
-        t.consumer_groups, t.topic_partitions, t.offset_commits, t.offset_fetch_errors,
-        verbose=True,
-    )
+    report = _report(spark, data_dir, topic, verbose=True, assignment=assignment)
     lines = offsets.report_lines(report, t.topic_partitions, t.consumer_groups, topic)
     out_dir = out_dir or new_work_dir(spark, "offset-report-text")
-    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.text(out_dir)
+    lines.orderBy("line_no").select("line").write.text(out_dir)
     return lines
 
 

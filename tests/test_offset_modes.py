@@ -60,6 +60,17 @@ def test_placeholders_and_text(spark, cluster):
                                    verbose=True)
     notes = {(r.group_id, r.partition): r.note for r in report.collect()}
     assert notes[("c", 0)] == offsets.PLACEHOLDER_NOTE and notes[("c", None)] is None
+    noted = offsets.report_lines(report, parts, groups, "t").orderBy("line_no").collect()
+    assert [r.line for r in noted if r.line.startswith("c\t")] == [
+        "c\tERROR\tNOT_COORDINATOR",
+        f"c\tp0\tcommitted=None\tinvalid=True\tmeta=None\t{offsets.PLACEHOLDER_NOTE}",
+        f"c\tp1\tcommitted=None\tinvalid=True\tmeta=None\t{offsets.PLACEHOLDER_NOTE}"]
+    objects = {(r.group_id, r.partition): r.json for r in offsets.report_json(report).collect()}
+    assert objects["c", 1] == (
+        '{"group_id":"c","topic":"t","partition":1,"committed_offset":null,"offset_invalid":true,"metadata":null,'
+        f'"note":"{offsets.PLACEHOLDER_NOTE}"}}')
+    assert objects["a", 0] == (
+        '{"group_id":"a","topic":"t","partition":0,"committed_offset":0,"offset_invalid":false,"metadata":null}')
     lines = offsets.report_lines(
         offsets.offset_report(groups, parts, commits, errors, verbose=True), parts, groups, "t"
     ).orderBy("line_no").collect()

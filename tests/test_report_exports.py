@@ -28,6 +28,16 @@ def test_json_lines_have_the_row_shapes(spark, odd_dir, tmp_path):
     assert errors == want
 
 
+def test_reports_of_one_topic(spark, sf_small):
+    for job in (offset_plans.offset_report, offset_plans.offset_report_assignment, offset_plans.offset_report_show_all,
+                offset_plans.offset_report_verbose, offset_plans.offset_report_stable):
+        every = job(spark, sf_small).where("topic = 'device-telemetry'").collect()
+        one = job(spark, sf_small, topic="device-telemetry").collect()
+        assert one and sorted(map(str, one)) == sorted(map(str, every))
+        with pytest.raises(ValueError):
+            job(spark, sf_small, topic="no-such-topic")
+
+
 def test_text_lines(spark, sf_small, tmp_path):
     out = str(tmp_path / "text")
     lines = offset_plans.offset_report_text(spark, sf_small, topic="device-telemetry", out_dir=out)
