@@ -68,27 +68,29 @@ def group_lag_summary(groups: DataFrame, partitions: DataFrame, commits: DataFra
 
 def topic_lag_overview(groups: DataFrame, partitions: DataFrame, commits: DataFrame,
                        log: DataFrame) -> DataFrame:
-    """Per listed topic: records held, summed log ends, consuming groups and their total lag."""
-    held = log.groupBy("topic").agg(
-        F.count_distinct("partition", "offset").alias("records_held")
-    )
-    ends = partition_ends(partitions, log).groupBy("topic").agg(
-        F.sum("log_end_offset").cast("bigint").alias("end_offset_sum")
-    )
-    consumed = _valid_lags(groups, partitions, commits, log).groupBy("topic").agg(
-        F.countDistinct("group_id").alias("groups"),
-        F.sum("lag").cast("bigint").alias("lag_sum"),
-    )
-    return (
-        ends.join(held, ["topic"], "left").join(consumed, ["topic"], "left")
-        .select(
-            "topic",
-            F.coalesce("records_held", F.lit(0)).cast("bigint").alias("records"),
-            "end_offset_sum",
-            F.coalesce("groups", F.lit(0)).cast("bigint").alias("groups"),
-            F.coalesce("lag_sum", F.lit(0)).cast("bigint").alias("total_lag"),
-        )
+    """Per listed topic: records held, summed log ends, consuming groups and their total lag.
+
+    The log is read once, into one row per partition. Commits are summed per
+    partition too, so the groups' lags follow from counts and sums.
+    """
+    key = ["topic", "partition"]
+    valid = offsets.valid_offsets(commits, partitions, groups)
+    committed = valid.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("commits"), F.sum("committed_offset").alias("committed"))
+    stored = log.groupBy(*key).agg((F.max("offset") + 1).alias("end"), F.countDistinct("offset").alias("held"))
+    listed = offsets.listed_partitions(partitions).withColumn("listed", F.lit(True))
+    end = F.when(F.col("listed"), F.coalesce("end", F.lit(0)))
+    topics = (
+        listed.join(stored, key, "full").join(committed, key, "left").groupBy("topic").agg(
+            F.coalesce(F.sum("held"), F.lit(0)).cast("bigint").alias("records"),
+            F.sum(end).cast("bigint").alias("end_offset_sum"),
+            F.coalesce(F.sum(F.col("commits") * end - F.col("committed")), F.lit(0)).cast("bigint").alias("total_lag"),
+            F.max("listed").alias("listed"))
+        .where("listed")
     )
+    consuming = valid.groupBy("topic").agg(F.countDistinct("group_id").alias("groups"))
+    return topics.join(consuming, ["topic"], "left").select(
+        "topic", "records", "end_offset_sum", F.coalesce("groups", F.lit(0)).cast("bigint").alias("groups"), "total_lag")
 
 
 def flag_orphan_commits(commits: DataFrame, partitions: DataFrame, groups: DataFrame) -> DataFrame:

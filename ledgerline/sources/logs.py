@@ -58,12 +58,9 @@ def from_positions(log: DataFrame, topic: str, positions: DataFrame | None,
         for r in known:
             cond = cond | ((F.col("partition") == r["partition"]) & (F.col("offset") >= r["start_offset"]))
         return records(topic_log.where(cond)).select(*LOG_COLUMNS)
-    return (
-        records(topic_log)
-        .join(starts, ["partition"], "left")
-        .where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
-        .select(*LOG_COLUMNS)
-    )
+    unread = topic_log.join(starts, ["partition"], "left").where(
+        F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
+    return records(unread.select(*LOG_COLUMNS))
 
 
 def group_positions(commits: DataFrame, group: str | object, topic: str) -> DataFrame:
@@ -86,11 +83,13 @@ def resume_group(log: DataFrame, commits: DataFrame, group, topic: str) -> DataF
 def consume_limit(log: DataFrame, commits: DataFrame, group, topic: str, n: int = 5) -> DataFrame:
     """The first ``n`` unread records, ordered by offset then partition, numbered from 1.
 
-    Top-n is a bounded sort: each task keeps its n best rows and only those
-    reach the final merge.
+    The first positions are found without reading payloads: each task keeps its
+    n best and only those reach the final merge. Payloads are then fetched for
+    these positions alone.
     """
-    unread = resume_group(log, commits, group, topic)
-    first = unread.orderBy("offset", "partition").limit(n)
+    unread = resume_group(log, commits, group, topic).select(*POSITION)
+    positions = unread.orderBy("offset", "partition").limit(n)
+    first = records(log.where(F.col("topic") == topic).join(positions, POSITION, "left_semi"))
     numbered = first.withColumn(
         "row_no", F.row_number().over(Window.orderBy("offset", "partition")).cast("int")
     )

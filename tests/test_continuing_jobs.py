@@ -12,7 +12,8 @@ from ledgerline.functions import json_payloads as jp
 from ledgerline.functions.specs import spec_validation
 from ledgerline.operators import log_checks
 from ledgerline.plans import logs, streams
-from ledgerline.sources.tables import LOG_RECORDS, read_folder_stream, read_table_stream
+from ledgerline.sources import logs as log_reads
+from ledgerline.sources.tables import LOG_RECORDS, OFFSET_COMMITS, read_folder_stream, read_table_stream
 from ledgerline.streaming import jobs
 
 NOW = datetime(2025, 6, 10)
@@ -58,6 +59,15 @@ def test_discard_count_reads_every_column(spark, sf_small):
     assert all(f"{name}:" in scan for name in LOG_RECORDS.fieldNames())
 
 
+def test_bounded_read_starts_at_the_commits_and_counts_copies_once(spark):
+    # Made-up rows: partition 0 holds offsets 0 to 3, offset 2 twice; partition 1 holds offset 0.
+    rows = [("t", 0, o, b"k", b"v%d" % o, None) for o in (0, 1, 2, 2, 3)] + [("t", 1, 0, b"k", b"w", None), ("u", 0, 2, b"k", b"x", None)]
+    log = spark.createDataFrame(rows, LOG_RECORDS)
+    commits = spark.createDataFrame([("g", "t", 0, 2, None, 1, "committed", None)], OFFSET_COMMITS)
+    read = log_reads.consume_limit(log, commits, "g", "t", 2).orderBy("row_no").collect()
+    assert [(r.row_no, r.partition, r.offset, bytes(r.value)) for r in read] == [(1, 1, 0, b"w"), (2, 0, 2, b"v2")]
+
+
 def test_reads_and_appends_continue(spark, sf_small, tmp_path):
     commits, log = str(tmp_path / "commits"), str(tmp_path / "log")
     reads = [logs.consume_limit(spark, sf_small, commits_dir=commits).collect() for _ in range(2)]
