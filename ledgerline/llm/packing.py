@@ -32,7 +32,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 
 
 class ByteTokenizer:
-    """Token ids of a byte-level BPE vocabulary file; special tokens in a text are ordinary text.
+    """Token ids of a byte-level BPE vocabulary file; the file's added tokens keep their own ids in a text.
 
     Long texts are encoded in stretches. A blank before a non-blank always
     starts a new piece of the vocabulary's pattern, so cutting there changes no id.
@@ -41,13 +41,21 @@ class ByteTokenizer:
     def __init__(self, path: str, stretch: int = 1 << 20):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        special = {t["content"] for t in spec.get("added_tokens", ()) if t.get("special")}
+        self._added = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._marks = re.compile(f"({'|'.join(map(re.escape, longest_first))})" if longest_first else r"(?!)")
         letters = _byte_letters()
-        ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in self._added}
         self._encode = tiktoken.Encoding("byte-bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._stretch, self._cut = stretch, re.compile(r" (?=\S)")
 
     def ids(self, text: str) -> np.ndarray:
+        if not self._marks.search(text):
+            return self._ordinary(text)
+        return np.concatenate([
+            np.array([self._added[part]], "<u4") if i % 2 else self._ordinary(part) for i, part in enumerate(self._marks.split(text))])
+
+    def _ordinary(self, text: str) -> np.ndarray:
         if len(text) <= self._stretch:
             return np.array(self._encode(text), "<u4")
         parts, at = [], 0
