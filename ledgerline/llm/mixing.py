@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import stored
 
-#: Topics by the marks that a text may contain, the first that applies; all other texts are "general".
+#: Topics by the first pattern that a text matches; all other texts are "general". A pattern is tried
+#: only on texts that hold one of the marks before it, in small letters, without which it can't match.
 TOPICS = {
-    "legal": ("icense", "icence", "icencia", "izenz", "opyright", "arranty"),
-    "contact": ("@", "http://", "https://"),
-    "tabular": (" | ",),
+    "legal": (("licen", "copyright", "warranty", "lizenz"), r"(?i)\b(licen[cs]ed?|copyright|warranty|lizenz|licence|licencia)\b"),
+    "contact": (("@", "://"), r"[\w.+-]+@[\w-]+\.\w|\bhttps?://"),
+    "tabular": (("|",), r"\|[^|\n]*\|[^|\n]*\|"),
 }
 #: Share of all tokens to keep.
 KEEP = 0.9
@@ -32,16 +33,16 @@ PASSES, PASSES_A_JOB, TOLERANCE = 12, 3, 0.01
 DIMENSIONS = ("source", "lang", "topic")
 
 
-def described(docs: DataFrame, topics: dict[str, tuple[str, ...]] = TOPICS) -> DataFrame:
-    """``source, lang``, the topic, the tokens and the whole row as ``document``.
-
-    Tokens are estimated by the pieces between single blanks, and one for the document's end.
-    """
+def described(docs: DataFrame, topics: dict[str, tuple[tuple[str, ...], str]] = TOPICS) -> DataFrame:
+    """``source, lang``, the topic, the tokens (words, and one for the document's end) and the whole row as ``document``."""
+    rows = docs.select("source", "lang", F.lower("text").alias("small"), F.struct("*").alias("document"))
     topic = F.lit("general")
-    for name, marks in reversed(topics.items()):
-        topic = F.when(reduce(or_, (F.contains("text", F.lit(mark)) for mark in marks)), name).otherwise(topic)
-    pieces = F.when(F.length("text") > 0, F.size(F.split("text", " "))).otherwise(0)
-    return docs.select("source", "lang", topic.alias("topic"), (pieces + 1).cast("long").alias("tokens"), F.struct("*").alias("document"))
+    for name, (marks, pattern) in reversed(topics.items()):
+        marked = reduce(or_, (F.contains("small", F.lit(mark)) for mark in marks))
+        topic = F.when(marked & F.col("document.text").rlike(pattern), name).otherwise(topic)
+    text = F.btrim("document.text", F.lit(" \t\n\r\v\f"))
+    words = F.when(F.length(text) > 0, F.size(F.split(text, r"\s+"))).otherwise(0)
+    return rows.select("source", "lang", topic.alias("topic"), (words + 1).cast("long").alias("tokens"), "document")
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], passes: int = PASSES, tolerance: float = TOLERANCE) -> DataFrame:
@@ -77,7 +78,7 @@ def flattened(cells: DataFrame, name: str, keep: float, flatten: float) -> DataF
     return sums.select(name, (F.pow("sum", F.lit(flatten)) * (keep * (whole or 0) / (powers or 1))).alias("goal"))
 
 
-def weighed(docs: DataFrame, targets: dict[str, DataFrame] | None, keep: float, flatten: float, topics: dict[str, tuple[str, ...]], seed: int) -> DataFrame:
+def weighed(docs: DataFrame, targets: dict[str, DataFrame] | None, keep: float, flatten: float, topics: dict[str, tuple[tuple[str, ...], str]], seed: int) -> DataFrame:
     """The described rows with their ``probability`` and the draw, ``sampled``."""
     rows = described(docs, topics)
     cells = stored(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "cells")
@@ -90,7 +91,7 @@ def weighed(docs: DataFrame, targets: dict[str, DataFrame] | None, keep: float,
 
 
 def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float = KEEP, flatten: float = FLATTEN,
-        topics: dict[str, tuple[str, ...]] = TOPICS, seed: int = 0) -> DataFrame:
+        topics: dict[str, tuple[tuple[str, ...], str]] = TOPICS, seed: int = 0) -> DataFrame:
     """Sampling probabilities that bring sources, languages and topics to their targets.
 
     ``targets`` as for :func:`rake`; without them the present shares are
@@ -105,6 +106,6 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: floa
 
 
 def sample(docs: DataFrame, targets: dict[str, DataFrame] | None = None, keep: float = KEEP, flatten: float = FLATTEN,
-           topics: dict[str, tuple[str, ...]] = TOPICS, seed: int = 0) -> DataFrame:
+           topics: dict[str, tuple[tuple[str, ...], str]] = TOPICS, seed: int = 0) -> DataFrame:
     """The rows that :func:`mix` keeps, with all their columns."""
     return weighed(docs, targets, keep, flatten, topics, seed).where("sampled").select("document.*")
