@@ -84,6 +84,11 @@ def test_pages_give_their_article(page, text):
     assert extraction.main_text(page) == text
 
 
+@pytest.mark.parametrize("mark", ["</>", "</ p>", "</3 hearts>"])
+def test_text_after_a_nameless_closing_tag_stays(mark):
+    assert extraction.main_text(f"<article><p>One, {mark}two.</p><p>Three, four.</p></article>") == "One, two.\nThree, four."
+
+
 def test_page_rows_stay(spark):
     rows = [(1, "u", f"<article>{ARTICLE}</article>"), (1, "u", f"<article>{ARTICLE}</article>"), (None, None, None)]
     found = extraction.extract(spark.createDataFrame(rows, PAGES)).collect()
