@@ -4,8 +4,10 @@ A page is cut into blocks of text. Blocks under the same root-to-leaf tag path
 share a template role, so text length and punctuation are aggregated per path:
 articles have paths with long, punctuated blocks; menus and teasers have not.
 The figures are smoothed along the page, fused into one score per path, and
-compared with a threshold. The element that holds the text of the chosen paths
-is the article; short headings and paragraphs inside it belong to it too.
+compared with a threshold, which is lower inside article and main elements. On
+pages without these, the element that holds the text of the chosen paths is the
+article. Short blocks among the chosen ones belong to the text too, but not
+lists of links or teasers.
 """
 
 from __future__ import annotations
@@ -50,8 +52,9 @@ ASIDE_WORDS = set(
     "skip masthead topbar copyright legal".split())
 ARTICLES = {"article", "main"}
 PUNCTUATION = re.compile(r"[.,;:!?…。，！？、]")
-#: Share of the fused score's mean that a path needs.
-THRESHOLD = 0.5
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Share of the fused score's mean that a path needs, and that it needs outside the article elements of a page that has them.
+THRESHOLD, OUTSIDE = 0.5, 1.0
 
 
 @dataclass
@@ -187,13 +190,43 @@ def path_scores(page: list[Block]) -> dict[str, float]:
     return {path: sum(values) / len(values) for path, values in fused.items()}
 
 
+def _article(block: Block) -> Element | None:
+    return block.element.article if block.element else None
+
+
+def _with_short_blocks(page: list[Block], chosen: list[bool]) -> list[Block]:
+    """The chosen blocks and the short ones among them in the same article elements, without lists of links or teasers."""
+    articles = {id(_article(block)) for block, good in zip(page, chosen) if good and _article(block)}
+    kept: list[Block] = []
+    run: list[Block] = []
+    for block, good in [*zip(page, chosen), (None, True)]:
+        if not good:
+            if id(_article(block)) in articles:
+                run.append(block)
+            continue
+        linked = [2 * b.linked >= len(b.text) for b in run]
+        listed = sum(linked) > 1 and 3 * sum(linked) >= len(run)
+        ahead = len(run)  # headings right before a chosen block are its own
+        while block and ahead and run[ahead - 1].element.tag in HEADINGS:
+            ahead -= 1
+        kept += [b for i, b in enumerate(run) if i >= ahead or not listed or b.element.tag == "h1" and not linked[i]]
+        if block:
+            kept.append(block)
+        run = []
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: one line per block, references decoded, white space in a block made one blank."""
     page = blocks(html or "")
     if not page:
         return ""
     scores = path_scores(page)
-    needed = THRESHOLD * sum(scores[b.path] * len(b.text) for b in page) / sum(len(b.text) for b in page)
+    mean = sum(scores[b.path] * len(b.text) for b in page) / sum(len(b.text) for b in page)
+    needed = THRESHOLD * mean
+    if any(_article(b) and scores[b.path] >= needed for b in page):
+        chosen = [scores[b.path] >= (needed if _article(b) else OUTSIDE * mean) for b in page]
+        return "\n".join(block.text for block in _with_short_blocks(page, chosen))
     held: dict[int, int] = defaultdict(int)
     elements: dict[int, Element] = {}
     total = 0
@@ -206,11 +239,6 @@ def main_text(html: str | None) -> str:
             held[id(element)] += len(block.text)
             elements[id(element)] = element
             element = element.parent
-    articles = [e for e in elements.values() if e.article is e]
-    if articles:
-        chosen = max(articles, key=lambda e: held[id(e)])
-        inside = [b for b in page if b.element is not None and b.element.article is chosen]
-        return "\n".join(block.text for block in inside)
     depth = lambda e: 0 if e is None else 1 + depth_of[id(e.parent)] if e.parent is not None else 1
     depth_of: dict[int, int] = {}
     for block in page:

@@ -89,6 +89,16 @@ def test_text_after_a_nameless_closing_tag_stays(mark):
     assert extraction.main_text(f"<article><p>One, {mark}two.</p><p>Three, four.</p></article>") == "One, two.\nThree, four."
 
 
+def test_paths_choose_the_text_inside_article_elements():
+    first, second = ("A long first part, with commas, clauses, and an end. " * 4).strip(), ("The second part, too, says a lot, slowly. " * 5).strip()
+    links = "".join(f"<li><a href={i}>Story {i}</a></li>" for i in range(6))
+    teasers = "".join(f"<div><h3><a href={i}>Other {i}</a></h3><span>Soon more</span></div>" for i in range(4))
+    page = f"<main><ul>{links}</ul><h1>Title</h1><p>{first}</p><ol><li>Short item</ol><p>{second}</p>{teasers}</main>"
+    assert extraction.main_text(page) == f"Title\n{first}\nShort item\n{second}"
+    parts = f"<article><h2>One</h2><p>{first}</p></article><article><h2>Two</h2><p>{second}</p></article>"
+    assert extraction.main_text(parts) == f"One\n{first}\nTwo\n{second}"
+
+
 def test_page_rows_stay(spark):
     rows = [(1, "u", f"<article>{ARTICLE}</article>"), (1, "u", f"<article>{ARTICLE}</article>"), (None, None, None)]
     found = extraction.extract(spark.createDataFrame(rows, PAGES)).collect()
