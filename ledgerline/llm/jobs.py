@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import chat, embedding_dedup, extraction, forest, mixing, packing, passages, quality, simhash, toxicity
+from ledgerline.llm import (
+    chat, embedding_dedup, extraction, forest, lexical, mixing, packing, passages, quality, simhash, token_counts, toxicity)
 from ledgerline.llm.labelled import fold
 from ledgerline.llm.tables import read_corpus
 
@@ -74,3 +75,14 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of fifty words or more that several documents share, and which document keeps each."""
     return passages.repeated_passages(read_corpus(spark, data_dir, "documents")).drop("doc")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, limit: int = packing.WINDOW) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens."""
+    counts = token_counts.count_tokens(read_corpus(spark, data_dir, "documents"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share the most telling terms with each benchmark item."""
+    return lexical.best_documents(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))

@@ -12,6 +12,7 @@ EMBEDDINGS = "vec_id long, embedding array<float>, label int"
 PAGES = "page_id long, url string, html string"
 LABELS = "doc_id long, quality int, toxic int"
 CONVERSATIONS = "conv_id long, turn long, role string, text string"
+BENCHMARK = "item_id long, text string"
 
 SCHEMAS = {
     "documents": DOCUMENTS,
@@ -19,6 +20,7 @@ SCHEMAS = {
     "pages": PAGES,
     "labels": LABELS,
     "conversations": CONVERSATIONS,
+    "benchmark": BENCHMARK,
 }
 
 
