@@ -18,6 +18,8 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
+from operator import mul
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,7 +35,8 @@ LONG = 48
 #: Distinct pre-tokens that a task gathers before it passes them on.
 GATHERED = 1 << 20
 
-_CUT = re.compile(r"(?= \S)")
+#: A place where a part begins, and a blank that white space or the end follows, which isn't one.
+_CUT, _RUN = re.compile(r"(?= \S)"), re.compile(r" (?!\S)")
 
 
 def vocabulary_file(path: str | None = None) -> str:
@@ -41,6 +44,16 @@ def vocabulary_file(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _name(part: str) -> str:
+    """The name a pre-token goes by: a word stands for itself with the blank before it; others get a blank in front."""
+    return part[1:] if part[:1] == " " and not part[1:2].isspace() and len(part) > 1 else " " + part
+
+
+def _written(name: str) -> str:
+    """The text that a name stands for."""
+    return name[1:] if name[0] == " " else " " + name
+
+
 class PreTokens:
     """Cuts texts where a byte-level BPE vocabulary never merges, and counts the tokens of each part."""
 
@@ -52,58 +65,63 @@ class PreTokens:
         if any(" " in token for token in self._added):
             raise ValueError(f"{path}: added tokens with blanks can't be counted by pre-token")
 
-    def frequencies(self, text: str) -> Counter[str]:
-        """How often each pre-token occurs in a text."""
-        first, *words = text.split(" ")
-        counts = Counter(words)
-        if "" in counts or any(word[0].isspace() for word in counts):  # runs of white space stay whole
-            counts = Counter(_CUT.split(text))
+    def split(self, text: str) -> list[str]:
+        """The names of a text's pre-tokens, in order."""
+        if not text:
+            return []
+        if _RUN.search(text):  # runs of white space stay whole
+            names = [_name(part) for part in _CUT.split(text) if part]
         else:
-            counts = Counter({" " + word: n for word, n in counts.items()})
-            counts[first] += 1
-        del counts[""]
-        for part in [part for part in counts if len(part) > LONG]:
-            if not any(token in part for token in self._added):
-                n = counts.pop(part)
-                for _, (start, end) in self._rules.pre_tokenize_str(part):
-                    counts[part[start:end]] += n
-        return counts
-
-    def sizes(self, parts: list[str]) -> list[int]:
+            names = text.split(" ")
+            if names[0]:
+                names[0] = " " + names[0]
+            else:
+                del names[0]
+        if len(max(names, key=len)) > LONG:
+            names = [short for name in names for short in (self._shorter(name) if len(name) > LONG else (name,))]
+        return names
+
+    def _shorter(self, name: str) -> list[str]:
+        part = _written(name)
+        if any(token in part for token in self._added):
+            return [name]
+        return [_name(part[start:end]) for _, (start, end) in self._rules.pre_tokenize_str(part)]
+
+    def sizes(self, names: list[str]) -> list[int]:
         """Tokens of each pre-token."""
-        return [len(encoding.ids) for encoding in self._tokenizer.encode_batch(parts, add_special_tokens=False)]
+        return [len(encoding) for encoding in self._tokenizer.encode_batch_fast([*map(_written, names)], add_special_tokens=False)]
 
 
 def piece_counts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """``part, documents, tokens``: every distinct pre-token, how many documents hold it, and its number of tokens."""
+    """``part, uses, tokens``: the name of every distinct pre-token, how often it occurs, and its number of tokens."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter, seen = PreTokens(vocabulary_file(tokenizer_file)), Counter()
         for batch in batches:
             for text in batch.column(0):
-                seen.update(cutter.frequencies(text.as_py() or "").keys())
+                seen.update(cutter.split(text.as_py() or ""))
                 if len(seen) >= GATHERED:
-                    yield _columns(part=(list(seen), pa.string()), documents=(list(seen.values()), pa.int64()))
+                    yield _columns(part=(list(seen), pa.string()), uses=(list(seen.values()), pa.int64()))
                     seen = Counter()
-        yield _columns(part=(list(seen), pa.string()), documents=(list(seen.values()), pa.int64()))
+        yield _columns(part=(list(seen), pa.string()), uses=(list(seen.values()), pa.int64()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter = PreTokens(vocabulary_file(tokenizer_file))
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(cutter.sizes(batch.column("part").to_pylist()), pa.int32())], ["part", "documents", "tokens"])
+                [*batch.columns, pa.array(cutter.sizes(batch.column("part").to_pylist()), pa.int32())], ["part", "uses", "tokens"])
 
-    distinct = docs.select("text").mapInArrow(gather, "part string, documents long") \
-        .groupBy("part").agg(F.sum("documents").alias("documents"))
-    return distinct.mapInArrow(count, "part string, documents long, tokens int")
+    distinct = docs.select("text").mapInArrow(gather, "part string, uses long") \
+        .groupBy("part").agg(F.sum("uses").alias("uses"))
+    return distinct.mapInArrow(count, "part string, uses long, tokens int")
 
 
 def commonest(pieces: DataFrame, limit: int) -> dict[str, int]:
-    """Token counts of the pre-tokens that most documents hold, ``limit`` of them at most.
+    """Token counts of the most used pre-tokens, ``limit`` of them at most.
 
-    Their number is known before they are fetched: it is read from a histogram of document counts.
+    Their number is known before they are fetched: it is read from a histogram of uses.
     """
-    step = F.floor(F.log2("documents") * 16).cast("int")
+    step = F.floor(F.log2("uses") * 16).cast("int")
     sizes = {row["step"]: row["parts"] for row in pieces.groupBy(step.alias("step")).agg(F.count("*").alias("parts")).collect()}
     lowest, held = math.inf, 0
     for at in sorted(sizes, reverse=True):
@@ -136,14 +154,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None, common: int
         for batch in batches:
             totals, parts, counts = [], [], []
             for text in batch.column("text"):
-                total, rare = 0, {}
-                for part, n in cutter.frequencies(text.as_py() or "").items():
-                    size = sizes.get(part)
-                    if size is None:
-                        rare[part] = n
-                    else:
-                        total += size * n
-                totals.append(total)
+                held = Counter(cutter.split(text.as_py() or ""))
+                totals.append(sum(map(mul, map(sizes.get, held, repeat(0)), held.values())))
+                rare = {part: held[part] for part in held if part not in sizes}
                 parts.append(list(rare))
                 counts.append(list(rare.values()))
             yield _columns(doc_id=(batch.column("doc_id"), pa.int64()), n_bytes=(batch.column("n_bytes"), pa.int64()),

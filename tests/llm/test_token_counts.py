@@ -38,7 +38,7 @@ def test_repeated_rows_and_null_ids_each_have_a_row(spark):
 
 
 def test_commonest_stays_within_its_bound(spark):
-    pieces = spark.createDataFrame([(f"w{i}", i % 9 + 1, 1) for i in range(90)], "part string, documents long, tokens int")
+    pieces = spark.createDataFrame([(f"w{i}", i % 9 + 1, 1) for i in range(90)], "part string, uses long, tokens int")
     assert len(token_counts.commonest(pieces, 25)) == 20
     assert token_counts.commonest(pieces, 5) == {}
 
