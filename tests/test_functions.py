@@ -145,3 +145,12 @@ def test_invalid_bytes_and_nested_duplicates(spark):
         jp.json_upper_value(F.col("v")).alias("o")).collect()
     assert got[0].o == '{"value":"A�B"}'
     assert got[1].o.startswith('{"value":"X","n":')
+
+
+def test_long_strings_beside_numbers(spark):
+    """A megabyte of text, escapes included, before a number that has to be read as written."""
+    note = "ab\\\\\\"" * 200_000
+    payload = '{"device_id":"d","note":"' + note + '","value":1e3}'
+    row = spark.createDataFrame([(payload.encode(),)], "v binary").select(
+        jp.handoff_projection(F.col("v")), jp.handoff_prefixed_value(F.col("v")), jp.device_reading(F.col("v"))).first()
+    assert (bytes(row[0]), row[1], tuple(row[2])) == (b'"device_id":d"value":1E3', "processed:1E3", ("d", "1e3"))
