@@ -77,3 +77,10 @@ def test_latencies_one_to_hundred(spark):
     assert (r.p50, round(r.p95, 6), round(r.p99, 6)) == (50.5, 95.05, 99.01)
     a = approx_percentiles(df, ["g"], "v", {"p50": .5, "p99": .99}).first()
     assert abs(a.p50 - 50.5) <= 1 and abs(a.p99 - 99.01) <= 1
+
+
+def test_infinite_values_count(spark):
+    values = [float("-inf"), 1.0, 2.0, float("inf"), float("inf")]
+    df = spark.createDataFrame([("g", v) for v in values], "g string, v double")
+    row = exact_percentiles(df, ["g"], "v", {"low": 0.0, "mid": 0.5, "high": 0.9}).first()
+    assert (row["samples"], row["low"], row["mid"], row["high"]) == (5, float("-inf"), 2.0, float("inf"))
