@@ -47,6 +47,15 @@ OFFSET_COMMITS = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
+BROKER_COMMITS = T.StructType([
+    T.StructField("group_id", T.StringType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("committed_offset", T.LongType()),
+    T.StructField("append_seq", T.LongType()),
+    T.StructField("appended_at", T.TimestampType()),
+])
+
 ASSIGNMENT = T.ArrayType(T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
@@ -136,6 +145,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "topic_partitions": TOPIC_PARTITIONS,
     "consumer_groups": CONSUMER_GROUPS,
     "offset_commits": OFFSET_COMMITS,
+    "broker_commits": BROKER_COMMITS,
     "group_members": GROUP_MEMBERS,
     "offset_fetch_errors": OFFSET_FETCH_ERRORS,
     "handoff_specs": HANDOFF_SPECS,
