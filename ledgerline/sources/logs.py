@@ -13,7 +13,7 @@ the list under its broadcast threshold).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.hashing import crc32_partition
@@ -116,12 +116,12 @@ def append_commits(new_positions: DataFrame, top: int) -> DataFrame:
     )
 
 
-def device_messages(rounds: int = 3, start_seq: int = 5, devices: int = 5, spark=None) -> DataFrame:
-    """Round-robin device messages: record i has key device-(i mod devices + 1) and
-    value {"device_id":"device-K","value":"hello_(start_seq + i)"}."""
+def device_messages_from(spark: SparkSession, first: int, count: int, start_seq: int, devices: int = 5) -> DataFrame:
+    """Round-robin device messages ``first`` to ``first + count - 1``: message i has key device-(i mod devices + 1)
+    and value {"device_id":"device-K","value":"hello_(start_seq + i)"}."""
     i = F.col("id")
     k = F.concat(F.lit("device-"), (i % devices + 1).cast("string"))
-    return spark.range(0, rounds * devices).select(
+    return spark.range(first, first + count).select(
         (F.lit(start_seq) + i).alias("seq"),
         F.encode(k, "UTF-8").alias("key"),
         F.encode(
@@ -132,6 +132,11 @@ def device_messages(rounds: int = 3, start_seq: int = 5, devices: int = 5, spark
     )
 
 
+def device_messages(rounds: int = 3, start_seq: int = 5, devices: int = 5, spark=None) -> DataFrame:
+    """``rounds`` whole rounds of device messages, one of each device in turn."""
+    return device_messages_from(spark, 0, rounds * devices, start_seq, devices)
+
+
 def log_append(log: DataFrame, partitions: DataFrame, new: DataFrame, topic: str) -> DataFrame:
     """Route new keyed records by CRC-32 and number them after each partition's end.
 

@@ -149,7 +149,7 @@ def test_invalid_bytes_and_nested_duplicates(spark):
 
 def test_long_strings_beside_numbers(spark):
     """A megabyte of text, escapes included, before a number that has to be read as written."""
-    note = "ab\\\\\\"" * 200_000
+    note = r'ab\\\"' * 200_000
     payload = '{"device_id":"d","note":"' + note + '","value":1e3}'
     row = spark.createDataFrame([(payload.encode(),)], "v binary").select(
         jp.handoff_projection(F.col("v")), jp.handoff_prefixed_value(F.col("v")), jp.device_reading(F.col("v"))).first()
