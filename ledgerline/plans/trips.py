@@ -8,11 +8,12 @@ the catalog's warehouse unless a location is given.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import trips
+from ledgerline.operators import trip_files, trips
 from ledgerline.session import ensure_required_conf, new_work_dir
 from ledgerline.sources.tables import Tables
 
@@ -51,6 +52,21 @@ SELECT a.load_id, a.vendor_id, a.trip_id, a.trip_distance, a.fare_amount, a.stor
 FROM applied a JOIN per_trip p USING (trip_id, load_id)
 """
 
+TRIP_CHANGES_BETWEEN_SQL = _APPLIED_SQL + """,
+before_ AS (
+  SELECT * FROM applied WHERE loaded_at <= TIMESTAMPTZ '2025-06-08 00:00:00+00'
+  QUALIFY load_id = max(load_id) OVER (PARTITION BY trip_id)
+),
+after_ AS (
+  SELECT * FROM applied WHERE loaded_at <= TIMESTAMPTZ '2025-06-15 00:00:00+00'
+  QUALIFY load_id = max(load_id) OVER (PARTITION BY trip_id)
+)
+SELECT 'update_before' AS "change", * FROM (SELECT * FROM before_ EXCEPT SELECT * FROM after_)
+UNION ALL
+SELECT CASE WHEN trip_id IN (SELECT trip_id FROM before_) THEN 'update_after' ELSE 'insert' END, *
+FROM (SELECT * FROM after_ EXCEPT SELECT * FROM before_)
+"""
+
 TRIP_QUALITY_CHECK_SQL = _APPLIED_SQL + """
 SELECT load_id,
   CASE WHEN vendor_id IS NULL OR trip_distance IS NULL OR fare_amount IS NULL
@@ -141,25 +157,63 @@ def trip_upsert_latest(spark: SparkSession, data_dir: str, database: str = DEFAU
                        table: str | None = None) -> DataFrame:
     """Merge the loads into a current-trips table (one trip, latest load's rows) and return it.
 
-    The table is kept: called again with the same ``table``, the job merges only
-    the loads that are newer than those it holds.
+    The table is kept: called again with the same ``table``, the job merges the
+    loads that it hasn't merged yet, whatever their ids. Each run writes the
+    trips and the list of merged loads to a new folder, which the table is then
+    pointed at, so a run that stops early changes nothing.
     """
-    name = f"`{database}`.`{table or _fresh_table()}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    table = table or _fresh_table()
+    name = f"`{database}`.`{table}`"
     loads = _loads(spark, data_dir)
-    if spark.catalog.tableExists(name):
-        target = spark.table(name)
-        newest = target.agg(F.max("load_id")).first()[0]
-        loads = loads if newest is None else loads.where(F.col("load_id") > newest)
+    exists = spark.catalog.tableExists(name)
+    if exists:
+        at = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+        merged = spark.read.schema("load_id bigint").parquet(f"{at.rsplit('/', 1)[0]}/loads")
+        target, loads = spark.table(name), loads.join(merged, "load_id", "left_anti")
+    else:
+        target, merged = trips.upsert_latest(loads.limit(0)), loads.select("load_id").limit(0)
+    version = f"{trip_files.database_path(spark, database)}/{table}-{uuid.uuid4().hex[:12]}"
+    trips.merge_into(target, loads).write.parquet(f"{version}/trips")
+    merged.union(loads.select("load_id")).distinct().write.parquet(f"{version}/loads")
+    if exists:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}/trips'")
+        spark.catalog.refreshTable(name)
     else:
-        target = trips.upsert_latest(loads.limit(0))
-    # A table can't be overwritten while it is read, so the merged rows are stored first.
-    merged_dir = new_work_dir(spark, "trips-merged")
-    trips.merge_into(target, loads).write.parquet(merged_dir)
-    spark.read.parquet(merged_dir).write.mode("overwrite").saveAsTable(name)
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}/trips'")
     return spark.table(name).select(*trips.TABLE_COLUMNS, "corrections")
 
 
+def trip_changes_between(spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 6, 8, tzinfo=timezone.utc),
+                         end: datetime = datetime(2025, 6, 15, tzinfo=timezone.utc)) -> DataFrame:
+    """Rows added to or corrected in the current trips between two moments, for a downstream copy."""
+    return trips.changes_between(_loads(spark, data_dir), F.lit(start), F.lit(end))
+
+
+def trip_table_compact(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE, table: str | None = None,
+                       target_bytes: int = trip_files.TARGET_BYTES) -> DataFrame:
+    """Commit each load to a trips table, merge the small files that leaves, and report rows and files before and after.
+
+    With an existing ``table`` made by this job, only loads that it doesn't hold yet are committed first.
+    """
+    loads, table = _loads(spark, data_dir), table or _fresh_table()
+    name = f"`{database}`.`{table}`"
+    if spark.catalog.databaseExists(database):
+        trip_files.restore(spark, database, table)
+    if not spark.catalog.tableExists(name):
+        trip_files.create_table(spark, database, table)
+    trip_files.commit_loads(spark, name, loads)
+
+    def state() -> tuple[int, int]:
+        return spark.table(name).count(), sum(folder.files for folder in trip_files.table_folders(spark, name))
+
+    records_before, files_before = state()
+    trip_files.compact(spark, database, table, target_bytes)
+    records_after, files_after = state()
+    return spark.createDataFrame([(records_before, records_after, files_before, files_after)],
+                                 "records_before bigint, records_after bigint, files_before bigint, files_after bigint")
+
+
 def trip_quality_check(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE,
                        table: str | None = None) -> DataFrame:
     """Per load, rows failing each check (and passing rows as 'ok').
