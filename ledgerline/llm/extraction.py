@@ -51,6 +51,8 @@ ASIDE_WORDS = set(
     "related recommended recommendations comment comments disqus respond reply replies pagination pager toolbar "
     "skip masthead topbar copyright legal".split())
 ARTICLES = {"article", "main"}
+#: Words that tell an article's own header from the site's.
+OWN_HEADER = {"article", "blog", "content", "entry", "main", "post", "story", "title"}
 PUNCTUATION = re.compile(r"[.,;:!?…。，！？、]")
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Share of the fused score's mean that a path needs, and that it needs outside the article elements of a page that has them.
@@ -63,6 +65,10 @@ class Element:
     parent: Element | None
     aside: bool
     article: Element | None = None
+    #: Whether its class or id says that it isn't part of an article.
+    own_name: bool = False
+    #: Whether it holds an article element or the page's heading.
+    central: bool = False
 
 
 @dataclass
@@ -83,19 +89,46 @@ def _names(attributes: str) -> tuple[set[str], set[str], bool]:
 
 
 def _opened(tag: str, attributes: str, parent: Element | None) -> Element:
-    """A new element; aside if it or anything around it is not part of an article."""
+    """A new element; aside if it or anything around it can't be part of an article."""
     article = parent.article if parent else None
     aside = (parent.aside if parent else False) or tag in ASIDE_TAGS or tag == "header" and article is None
+    by_name = False
     if not aside and attributes and tag not in ("html", "body"):
         words, roles, hidden = _names(attributes)
-        aside = hidden or bool(roles & ASIDE_ROLES) or bool(words & ASIDE_WORDS) and tag not in ARTICLES \
-            or "header" in words and article is None
+        aside = hidden or bool(roles & ASIDE_ROLES)
+        by_name = tag not in ARTICLES and bool(words & ASIDE_WORDS) or "header" in words and article is None and not words & OWN_HEADER
     element = Element(tag, parent, aside, article)
-    if tag in ARTICLES and not aside:
-        element.article = article or element
+    element.own_name = by_name
+    if not aside and (tag in ARTICLES or tag == "h1"):
+        if tag in ARTICLES:
+            element.article = article or element
+        outer = parent
+        while outer is not None and not outer.central:
+            outer.central = True
+            outer = outer.parent
     return element
 
 
+def _without_named(page: list[Block]) -> list[Block]:
+    """The blocks outside elements whose names mark them as menus, sidebars and the like.
+
+    A name like ``with-sidebar`` can also stand on the element around
+    everything. The name of one that holds an article or the heading, and most of
+    the page's text, doesn't count.
+    """
+    names, held = [], defaultdict(int)
+    for block in page:
+        around, element = [], block.element
+        while element is not None:
+            if element.own_name:
+                around.append(element)
+                held[id(element)] += len(block.text) - block.linked
+            element = element.parent
+        names.append(around)
+    total = sum(len(block.text) - block.linked for block in page)
+    return [block for block, around in zip(page, names) if all(e.central and 2 * held[id(e)] > total for e in around)]
+
+
 def blocks(html: str) -> list[Block]:
     """The page's blocks of text in order, without those that are aside from any article."""
     found: list[Block] = []
@@ -161,7 +194,7 @@ def blocks(html: str) -> list[Block]:
             block = None
     for block in found:
         block.text = " ".join("".join(block.parts).split())
-    return [block for block in found if block.text]
+    return _without_named([block for block in found if block.text])
 
 
 def _within(element: Element | None, tag: str) -> bool:
@@ -225,7 +258,11 @@ def main_text(html: str | None) -> str:
     mean = sum(scores[b.path] * len(b.text) for b in page) / sum(len(b.text) for b in page)
     needed = THRESHOLD * mean
     if any(_article(b) and scores[b.path] >= needed for b in page):
-        chosen = [scores[b.path] >= (needed if _article(b) else OUTSIDE * mean) for b in page]
+        good = [scores[b.path] >= (needed if _article(b) else OUTSIDE * mean) for b in page]
+        inside = sum(len(b.text) for b, g in zip(page, good) if g and _article(b))
+        # Text after an article that holds most of the page is not its continuation.
+        closed = 2 * inside > sum(len(b.text) for b, g in zip(page, good) if g)
+        chosen = [g and (not closed or _article(b) is not None) for b, g in zip(page, good)]
         return "\n".join(block.text for block in _with_short_blocks(page, chosen))
     held: dict[int, int] = defaultdict(int)
     elements: dict[int, Element] = {}
@@ -250,14 +287,17 @@ def main_text(html: str | None) -> str:
             depth_of[id(element)] = depth(element)
     whole = [e for e in elements.values() if held[id(e)] >= 0.8 * total and e.tag != "p"]
     chosen = max(whole, key=lambda e: depth_of[id(e)], default=None)
-    kept = []
+    kept: list[Block] = []
+    title: list[Block] = []
     for block in page:
         element = block.element
         while element is not None and element is not chosen:
             element = element.parent
         if element is chosen and (scores[block.path] >= needed or 2 * block.linked < len(block.text)):
-            kept.append(block.text)
-    return "\n".join(kept)
+            kept.append(block)
+        elif not kept:  # a heading right before the article is its title
+            title = [*title, block] if block.element and block.element.tag in HEADINGS and not block.linked else []
+    return "\n".join(block.text for block in [*title, *kept])
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -99,6 +99,23 @@ def test_paths_choose_the_text_inside_article_elements():
     assert extraction.main_text(parts) == f"One\n{first}\nTwo\n{second}"
 
 
+PROSE = ["The lake lay still, and nobody spoke; the boats had gone out early.", "By noon the wind rose, from the west as always, and the first sails came back.",
+         "Nothing was caught that day, they said, but everyone was home before dark."]
+BODY = "".join(f"<p>{line}</p>" for line in PROSE)
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="layout with-sidebar"><article><h1>The lake</h1>{BODY}</article><div class="sidebar"><p>Read more of this, today.</p></div></div>',
+    f'<div id="page" class="has-sidebar"><div><h1>The lake</h1>{BODY}</div><div class="sidebar"><a href="/">More, much more, of this</a></div></div>',
+    f'<div class="post"><div class="post-header"><h1>The lake</h1></div><div class="post-body">{BODY}</div></div><div class="footer">About us.</div>',
+    f'<article><h1>The lake</h1>{BODY}</article><div><h3>Said by readers</h3><p>I was there, and it rained, all day, believe me.</p><p>So was I, twice.</p></div>',
+    f'<div class="menu-open"><nav><a href="/">Home</a></nav><main><h1>The lake</h1>{BODY}</main></div>',
+])
+def test_class_names_around_an_article_dont_hide_it(page):
+    """Made-up pages whose wrappers are named after something beside the article."""
+    assert extraction.main_text(f"<html><body>{page}</body></html>") == "\n".join(["The lake", *PROSE])
+
+
 def test_page_rows_stay(spark):
     rows = [(1, "u", f"<article>{ARTICLE}</article>"), (1, "u", f"<article>{ARTICLE}</article>"), (None, None, None)]
     found = extraction.extract(spark.createDataFrame(rows, PAGES)).collect()
