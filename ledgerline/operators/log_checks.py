@@ -17,11 +17,11 @@ from ledgerline.functions.hashing import crc32_partition, murmur2_partition
 from ledgerline.functions.text import byte_length, decode_utf8
 from ledgerline.operators import offsets
 from ledgerline.operators.sequence import running_max_before, top_k_per_group
-from ledgerline.sources.logs import POSITION, records
+from ledgerline.sources.logs import POSITION, records, whole_records
 
 
 def record_describe(log: DataFrame) -> DataFrame:
-    return records(log).select(
+    return whole_records(log).select(
         *POSITION, "timestamp",
         byte_length(F.col("key")).alias("key_bytes"),
         byte_length(F.col("value")).alias("value_bytes"),
@@ -30,7 +30,7 @@ def record_describe(log: DataFrame) -> DataFrame:
 
 
 def payload_decode(log: DataFrame) -> DataFrame:
-    return records(log).select(
+    return whole_records(log).select(
         *POSITION,
         decode_utf8(F.col("key")).alias("key_text"),
         decode_utf8(F.col("value")).alias("value_text"),
@@ -39,7 +39,7 @@ def payload_decode(log: DataFrame) -> DataFrame:
 
 def transform_values(log: DataFrame, fn) -> DataFrame:
     """Apply a payload rewrite to every record, keeping position and key."""
-    return records(log).select(*POSITION, "key", fn(F.col("value")).alias("value_out"))
+    return whole_records(log).select(*POSITION, "key", fn(F.col("value")).alias("value_out"))
 
 
 def extract_values(log: DataFrame, fn) -> DataFrame:

@@ -13,11 +13,13 @@ the list under its broadcast threshold).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.hashing import crc32_partition
 from ledgerline.operators import offsets
+from ledgerline.session import new_work_dir
 
 POSITION = ["topic", "partition", "offset"]
 LOG_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
@@ -28,9 +30,34 @@ def records(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(POSITION)
 
 
+def whole_records(log: DataFrame) -> DataFrame:
+    """Each position once, with its payload left where it is read.
+
+    Repeated rows are few, so we find them by position alone and note where the
+    extra ones lie: file and row number. The log is then read without these
+    rows, and no shuffle carries a payload as long as their list is small enough
+    for Spark to broadcast. The search runs at once; logs that aren't read from
+    files, and streams, are deduplicated by a shuffle instead.
+    """
+    if log.isStreaming:
+        return records(log)
+    spark, where_read = log.sparkSession, ["_file", "_row"]
+    try:
+        placed = log.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    except AnalysisException:
+        return records(log)
+    held = placed.select(*POSITION, *where_read)
+    repeated = held.groupBy(*POSITION).count().where("count > 1")
+    copy = F.row_number().over(Window.partitionBy(*POSITION).orderBy(*where_read))
+    extra = held.join(repeated, POSITION, "left_semi").withColumn("_copy", copy).where("_copy > 1").select(*where_read)
+    found_dir = new_work_dir(spark, "repeated-rows")
+    extra.write.parquet(found_dir)
+    return placed.join(spark.read.schema(extra.schema).parquet(found_dir), where_read, "left_anti").select(*log.columns)
+
+
 def log_scan(log: DataFrame, topic: str) -> DataFrame:
     """All records of one topic, every partition, from the earliest offset (batch or stream)."""
-    return records(log.where(F.col("topic") == topic)).select(*LOG_COLUMNS)
+    return whole_records(log.where(F.col("topic") == topic)).select(*LOG_COLUMNS)
 
 
 MAX_LITERAL_POSITIONS = 1024
@@ -49,7 +76,7 @@ def from_positions(log: DataFrame, topic: str, positions: DataFrame | None,
     """
     topic_log = log.where(F.col("topic") == topic)
     if positions is None:
-        return records(topic_log).select(*LOG_COLUMNS)
+        return whole_records(topic_log).select(*LOG_COLUMNS)
     starts = positions.select("partition", "start_offset")
     known = starts.limit(max_literal + 1).collect()
     if len(known) <= max_literal:
@@ -57,7 +84,7 @@ def from_positions(log: DataFrame, topic: str, positions: DataFrame | None,
         cond = ~F.col("partition").isin(listed) if listed else F.lit(True)
         for r in known:
             cond = cond | ((F.col("partition") == r["partition"]) & (F.col("offset") >= r["start_offset"]))
-        return records(topic_log.where(cond)).select(*LOG_COLUMNS)
+        return whole_records(topic_log.where(cond)).select(*LOG_COLUMNS)
     unread = topic_log.join(starts, ["partition"], "left").where(
         F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
     return records(unread.select(*LOG_COLUMNS))

@@ -29,7 +29,7 @@ from ledgerline.functions import json_payloads as jp
 from ledgerline.functions.text import byte_length
 from ledgerline.operators import log_checks
 from ledgerline.sources.logs import POSITION
-from ledgerline.sources.tables import read_table_stream
+from ledgerline.sources.tables import read_table_stream, read_written
 
 STATE_STORES = {
     "heap": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
@@ -90,21 +90,37 @@ def unique_to_folder(rows: DataFrame, out_dir: str, checkpoint_dir: str, trigger
                      query_name: str | None = None) -> StreamingQuery:
     """Append each position of a stream to a folder exactly once; read it with :func:`delivered`.
 
-    Every batch has its own folder, overwritten if the batch is replayed. A
-    position is left out if another batch has stored it; only stored positions
-    within the batch's range of offsets are looked at, and only the three
-    position columns of them are read.
+    Every batch has its own folder, overwritten if the batch is replayed. Beside
+    them, each batch notes the highest offset stored so far of every partition.
+    Records past it are new; only those at or below it, which come late or
+    again, are looked up among the stored positions in their range of offsets.
     """
-    schema = rows.schema
+    schema, spark = rows.schema, rows.sparkSession
     numbered = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    rows.sparkSession.createDataFrame([], schema).write.mode("ignore").parquet(f"{out_dir}/batch_id=-1")
+    partition, heads_dir = POSITION[:2], f"{out_dir.rstrip('/')}-heads"
+    heads_schema = T.StructType([*[schema[name] for name in partition], T.StructField("head", T.LongType())])
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{out_dir}/batch_id=-1")
+
+    def heads_before(batch_id: int) -> DataFrame:
+        """Highest stored offsets before a batch, counted anew where the batch before left no note."""
+        noted = read_written(spark, f"{heads_dir}/{batch_id - 1}", heads_schema)
+        if batch_id == 0 or not noted.isEmpty():
+            return noted
+        stored = spark.read.schema(numbered).parquet(out_dir).where(F.col("batch_id") < batch_id)
+        return stored.groupBy(*partition).agg(F.max("offset").alias("head"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        span = batch.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
-        stored = batch.sparkSession.read.schema(numbered).parquet(out_dir).where(
-            (F.col("batch_id") != batch_id) & F.col("offset").between(span["low"], span["high"]))
-        new = batch.dropDuplicates(POSITION).join(stored.select(*POSITION), POSITION, "left_anti")
-        new.select(*schema.names).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        heads = heads_before(batch_id)
+        unique = batch.dropDuplicates(POSITION)
+        known = batch.select(*POSITION).join(heads, partition).where("offset <= head")
+        span = known.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
+        if span["low"] is not None:
+            stored = spark.read.schema(numbered).parquet(out_dir).where(
+                (F.col("batch_id") != batch_id) & F.col("offset").between(span["low"], span["high"]))
+            unique = unique.join(stored.select(*POSITION), POSITION, "left_anti")
+        unique.select(*schema.names).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        reached = batch.groupBy(*partition).agg(F.max("offset").alias("head")).union(heads.select(*partition, "head"))
+        reached.groupBy(*partition).agg(F.max("head").alias("head")).write.mode("overwrite").parquet(f"{heads_dir}/{batch_id}")
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     if query_name:
