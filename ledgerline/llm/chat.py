@@ -24,6 +24,8 @@ NAMES = {
     "user": "user human customer client question q me you prompter",
     "assistant": "assistant ai bot gpt chatbot model agent answer a response",
 }
+#: Names that are as often the first word of ordinary text.
+DOUBTFUL = set("instruction instructions context customer client question q me you model agent answer a response".split())
 ROLE_OF = {name: i for i, role in enumerate(ROLES) for name in NAMES[role].split()}
 MARKER = re.compile(r"^\s*(?:<\|(?:im_start\|>)?|\[|#{1,4}\s*|\*\*)?\s*(" + "|".join(sorted(ROLE_OF, key=len, reverse=True))
                     + r")\s*(?:\*\*)?\s*(?:\|>|\]|:(?:\*\*)?|>)\s*", re.I)
@@ -39,7 +41,8 @@ TRAITS = (
     (re.compile(r"(?i)\byou are an? \w+|\balways answer\b|\byour task is\b"), np.log([0.80, 0.15, 0.05])),
     (re.compile(r"(?i)\b(?:sure|certainly|of course|here is|here are|i'm sorry|as an ai)\b"), np.log([0.05, 0.15, 0.80])),
 )
-NAMED, MARKED = 0.995, 0.97
+#: How surely a marker, a row's role and a doubtful marker tell the speaker.
+MARKED, NAMED, DOUBTED = 0.9995, 0.995, 0.9
 #: Turns decoded together; the next stretch of a longer conversation starts anew.
 STRETCH = 4096
 
@@ -50,19 +53,21 @@ def _towards(role: int, certainty: float) -> np.ndarray:
     return np.log([certainty if i == role else (1 - certainty) / 2 for i in range(len(ROLES))])
 
 
-def observe(line: str, named: str | None) -> tuple[np.ndarray, str]:
-    """What a line says about its role, and the line without its speaker marker."""
-    seen = np.zeros(len(ROLES))
+def observe(line: str, named: str | None) -> tuple[np.ndarray, int | None, str]:
+    """What a line says about its role, the role of its speaker marker, and the line without that marker."""
+    seen, spoken = np.zeros(len(ROLES)), None
     marker = MARKER.match(line)
     if marker:
-        seen += _towards(ROLE_OF[marker[1].lower()], MARKED)
+        name = marker[1].lower()
+        spoken = ROLE_OF[name]
+        seen += _towards(spoken, DOUBTED if name in DOUBTFUL else MARKED)
         line = line[marker.end():]
-    elif (role := ROLE_OF.get((named or "").strip().lower())) is not None:
+    if (role := ROLE_OF.get((named or "").strip().lower())) is not None:
         seen += _towards(role, NAMED)
     for trait, weights in TRAITS:
         if trait.search(line):
             seen += weights
-    return seen, line
+    return seen, spoken, line
 
 
 def viterbi(observations: np.ndarray, new_row: np.ndarray, marked: np.ndarray) -> list[int]:
@@ -80,17 +85,18 @@ def viterbi(observations: np.ndarray, new_row: np.ndarray, marked: np.ndarray) -
 
 def parse(rows: list[tuple[int | None, str | None, str | None]]) -> list[tuple]:
     """Turns of a conversation given as ``(turn, role, text)`` rows in order: ``(turn, part, role, text)``."""
-    seen, lines, owner, marked = [], [], [], []
+    seen, lines, owner, spoken = [], [], [], []
     for i, (_, role, text) in enumerate(rows):
         for line in (text or "").split("\n"):
-            weights, rest = observe(line, role)
+            weights, speaker, rest = observe(line, role)
             seen.append(weights)
-            lines.append(rest)
+            lines.append((line, rest))
             owner.append(i)
-            marked.append(rest is not line and rest != line)
-    path = viterbi(np.array(seen), np.diff(owner, prepend=-1) > 0, np.array(marked))
+            spoken.append(speaker)
+    path = viterbi(np.array(seen), np.diff(owner, prepend=-1) > 0, np.array([speaker is not None for speaker in spoken]))
     turns: list[list] = []
-    for i, role, line in zip(owner, path, lines):
+    for i, role, speaker, (line, rest) in zip(owner, path, spoken, lines):
+        line = rest if speaker == role else line  # a marker that the path doesn't follow is text
         if turns and turns[-1][0] == i and turns[-1][1] == role:
             turns[-1][2].append(line)
         else:

@@ -80,12 +80,16 @@ class Forest:
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Positions of the k best scores of each row; among equal ones, smaller ids first."""
-    if scores.shape[1] > 2 * k:
-        at = np.argpartition(-scores, 2 * k - 1, axis=1)[:, :2 * k]
-    else:
-        at = np.tile(np.arange(scores.shape[1]), (len(scores), 1))
-    order = np.lexsort((ids[at], -np.take_along_axis(scores, at, 1)), axis=1)[:, :k]
-    return np.take_along_axis(at, order, 1)
+    if scores.shape[1] <= 2 * k:
+        return np.lexsort((np.broadcast_to(ids, scores.shape), -scores), axis=1)[:, :k]
+    at = np.argpartition(-scores, 2 * k - 1, axis=1)[:, :2 * k]
+    near = np.take_along_axis(scores, at, 1)
+    order = np.lexsort((ids[at], -near), axis=1)[:, :k]
+    best = np.take_along_axis(at, order, 1)
+    # Where the last place is tied with what was cut off, the whole row decides.
+    for row in np.flatnonzero(np.take_along_axis(near, order[:, -1:], 1)[:, 0] <= near.min(1)):
+        best[row] = np.lexsort((ids, -scores[row]))[:k]
+    return best
 
 
 def _exact(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -159,8 +163,9 @@ def nearest(vectors: DataFrame, query: str, k: int = 20, sample: int = SAMPLE, l
     rows = stored(usable(vectors.select("vec_id", "embedding").where("vec_id is not null")).distinct(), "vectors")
     copies = rows.withColumn("copy", F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))) \
         .where(F.col("copy") <= k + 1)
+    # Numbered in the order of their smallest vec_id, so that every cut on the way settles ties as the result does.
     distinct = stored(copies.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
-                      .withColumn("found", F.monotonically_increasing_id()), "distinct")
+                      .orderBy(F.col("ids")[0]).withColumn("found", F.monotonically_increasing_id()), "distinct")
     asked = rows.where(query).select("vec_id", "embedding").withColumn("query", F.monotonically_increasing_id())
     asked = stored(asked, "queries")
     count, ticket = distinct.count(), F.xxhash64("embedding")

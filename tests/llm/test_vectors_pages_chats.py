@@ -61,6 +61,13 @@ def test_nearest_vectors_equal_brute_force(vectors):
     assert hits >= 0.9 * 10 * len({r.query_id for r in found})
 
 
+def test_equal_scores_go_to_smaller_ids(spark):
+    """Four hundred different vectors, forty of each score."""
+    rows = [(i, [float(i // 40), float(i + 1), 1.0], 0) for i in range(400)] + [(1000, [1.0, 0.0, 0.0], 0)]
+    found = forest.nearest(spark.createDataFrame(rows, EMBEDDINGS).repartition(5), "vec_id = 1000", k=50).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [*range(360, 400), *range(320, 330)]
+
+
 def test_empty_vector_tables(spark):
     none = spark.createDataFrame([], EMBEDDINGS)
     assert embedding_dedup.near_duplicates(none).count() == 0
@@ -134,3 +141,14 @@ def test_chat_roles_are_recovered(spark):
     assert turns[2, 0, 0] == ("user", "How old is it?") and turns[2, 0, 1] == ("assistant", "Ten years.\nOr more.")
     assert next(r.rendered for r in found if r.conv_id == 1 and r.turn == 3) == "<|user|>\nThanks\n<|end|>\n"
     assert chat.format_chats(spark.createDataFrame([], CONVERSATIONS)).count() == 0
+
+
+def test_text_that_looks_like_markers_stays(spark):
+    # Chat turns made up for the test.
+    note = "a: int\nContext: the lake\nModel: XR-20\nAnswer: 42"
+    rows = [(1, 0, "user", "Describe it."), (1, 1, "assistant", note), (1, 2, "user", "Go on."), (1, 3, "assistant", "Question: what is next?"),
+            (2, 0, "user", "User: Hello.\nAssistant: Good day.\nUser: Bye."), (3, 0, None, "Q: Who?\nA: Nobody.")]
+    found = chat.format_chats(spark.createDataFrame(rows, CONVERSATIONS)).orderBy("conv_id", "turn", "part").collect()
+    assert [(r.role, r.text) for r in found if r.conv_id == 1] == [(role, text) for _, _, role, text in rows[:4]]
+    assert [(r.role, r.text) for r in found if r.conv_id == 2] == [("user", "Hello."), ("assistant", "Good day."), ("user", "Bye.")]
+    assert [(r.role, r.text) for r in found if r.conv_id == 3] == [("user", "Who?"), ("assistant", "Nobody.")]
