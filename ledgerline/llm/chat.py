@@ -41,8 +41,8 @@ TRAITS = (
     (re.compile(r"(?i)\byou are an? \w+|\balways answer\b|\byour task is\b"), np.log([0.80, 0.15, 0.05])),
     (re.compile(r"(?i)\b(?:sure|certainly|of course|here is|here are|i'm sorry|as an ai)\b"), np.log([0.05, 0.15, 0.80])),
 )
-#: How surely a marker, a row's role and a doubtful marker tell the speaker.
-MARKED, NAMED, DOUBTED = 0.9995, 0.995, 0.9
+#: How surely a marker and a row's role tell the speaker.
+MARKED, NAMED = 0.9995, 0.995
 #: Turns decoded together; the next stretch of a longer conversation starts anew.
 STRETCH = 4096
 
@@ -54,15 +54,17 @@ def _towards(role: int, certainty: float) -> np.ndarray:
 
 
 def observe(line: str, named: str | None) -> tuple[np.ndarray, int | None, str]:
-    """What a line says about its role, the role of its speaker marker, and the line without that marker."""
+    """What a line says about its role, the role of its speaker marker, and the line without that marker.
+
+    A doubtful marker counts only in rows that name no role of their own.
+    """
     seen, spoken = np.zeros(len(ROLES)), None
-    marker = MARKER.match(line)
-    if marker:
-        name = marker[1].lower()
-        spoken = ROLE_OF[name]
-        seen += _towards(spoken, DOUBTED if name in DOUBTFUL else MARKED)
+    role, marker = ROLE_OF.get((named or "").strip().lower()), MARKER.match(line)
+    if marker and (role is None or marker[1].lower() not in DOUBTFUL):
+        spoken = ROLE_OF[marker[1].lower()]
+        seen += _towards(spoken, MARKED)
         line = line[marker.end():]
-    if (role := ROLE_OF.get((named or "").strip().lower())) is not None:
+    if role is not None:
         seen += _towards(role, NAMED)
     for trait, weights in TRAITS:
         if trait.search(line):
