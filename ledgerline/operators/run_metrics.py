@@ -420,3 +420,83 @@ def run_artifacts(runs: DataFrame, samples: DataFrame, latencies: DataFrame) ->
                      F.col("penalty").alias("checkpoint_latency_penalty")).alias("derived"),
         )
     )
+
+
+def comparison_values(summary: DataFrame) -> DataFrame:
+    """What each configuration says about scaling, checkpoint cost and state backends, one value a row.
+
+    ``setting`` is the parallelism, the checkpoint interval in milliseconds or
+    the key cardinality. Configurations at their own baseline are left out.
+    """
+    none = F.lit(None).cast("string")
+
+    def values(rows: DataFrame, comparison: str, config: str, setting: str, value: str, skew: Column = none) -> DataFrame:
+        return rows.select(F.col(config).alias("config_id"), F.lit(comparison).alias("comparison"), F.col(setting).cast("bigint").alias("setting"),
+                           skew.alias("key_skew_mode"), F.col(value).alias("value"))
+
+    scaled = scale_efficiency(summary).where("parallelism <> baseline_parallelism")
+    penalties, backends, skew = checkpoint_penalty(summary), backend_comparison(summary), F.col("key_skew_mode")
+    found = (
+        values(scaled, "scale_efficiency", "config_id", "parallelism", "efficiency")
+        .unionByName(values(penalties, "checkpoint_p99", "config_id", "checkpoint_interval_ms", "penalty"))
+        .unionByName(values(penalties, "checkpoint_throughput", "config_id", "checkpoint_interval_ms", "tput_delta"))
+        .unionByName(values(backends, "rocksdb_throughput", "hashmap_config_id", "key_cardinality", "tput_ratio", skew))
+        .unionByName(values(backends, "rocksdb_p99", "hashmap_config_id", "key_cardinality", "p99_ratio", skew))
+    )
+    return found.where("value is not null").join(summary.select("config_id", "profile_id", "workload_id"), "config_id")
+
+
+def benchmark_report(summary: DataFrame) -> DataFrame:
+    """Median and range of every comparison per profile, workload and setting."""
+    key = ["profile_id", "workload_id", "comparison", "setting", "key_skew_mode"]
+    return comparison_values(summary).groupBy(*key).agg(
+        F.count("*").alias("cases"), F.median("value").alias("median_value"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+
+
+def markdown_table(rows: DataFrame, order: list[str]) -> DataFrame:
+    """``line``: a small result as a Markdown table in the order of some columns, in one partition."""
+    def line(cells: list[Column]) -> Column:
+        return F.concat(F.lit("| "), F.concat_ws(" | ", *cells), F.lit(" |"))
+
+    cells = [F.coalesce(F.replace(F.col(name).cast("string"), F.lit("|"), F.lit("\\|")), F.lit("")) for name in rows.columns]
+    body = rows.select(F.lit(2).alias("part"), *[F.col(name).alias(f"by_{name}") for name in order], line(cells).alias("line"))
+    head = rows.sparkSession.createDataFrame(
+        [(0, "| " + " | ".join(rows.columns) + " |"), (1, "|" + " --- |" * len(rows.columns))], "part int, line string")
+    return body.unionByName(head, allowMissingColumns=True).coalesce(1).sortWithinPartitions("part", *[f"by_{name}" for name in order]).select("line")
+
+
+def sign_test(higher: Column, lower: Column) -> Column:
+    """Two-sided p-value of the exact sign test: how likely fair tosses are to be this uneven.
+
+    The binomial terms are summed from their logarithms, so large counts don't underflow.
+    """
+    n = higher + lower
+    start = F.struct((-n * F.log(F.lit(2.0))).alias("log_term"), F.lit(0.0).alias("total"))
+
+    def add(sums: Column, i: Column) -> Column:
+        log_term = F.when(i == 0, sums["log_term"]).otherwise(sums["log_term"] + F.log((n - i + 1) / i))
+        return F.struct(log_term.alias("log_term"), (sums["total"] + F.exp(log_term)).alias("total"))
+
+    chance = F.aggregate(F.sequence(F.lit(0).cast("bigint"), F.least(higher, lower)), start, add, lambda sums: sums["total"])
+    return F.least(F.lit(1.0), 2 * chance)
+
+
+def engine_upgrade(facts: DataFrame, runs: DataFrame, old: str, new: str) -> DataFrame:
+    """Throughput and p99 latency of equal configurations on a new engine version against an old one.
+
+    A configuration counts where both versions have a value and the old one's is above 0.
+    """
+    metrics = F.explode(F.array(F.struct(F.lit("throughput").alias("metric"), F.col("t").alias("value")),
+                                F.struct(F.lit("p99").alias("metric"), F.col("p").alias("value"))))
+    values = facts.join(runs.select("run_id", "engine_version"), "run_id").where(F.col("engine_version").isin(old, new)) \
+        .select("config_id", "profile_id", "workload_id", "engine_version", metrics.alias("m")).select("*", "m.*")
+
+    def median_on(version: str) -> Column:
+        return F.median(F.when(F.col("engine_version") == version, F.col("value")))
+
+    ratios = values.groupBy("config_id", "profile_id", "workload_id", "metric").agg(median_on(old).alias("before"), median_on(new).alias("after")) \
+        .where("before > 0 and after is not null").withColumn("ratio", F.col("after") / F.col("before"))
+    compared = ratios.groupBy("profile_id", "workload_id", "metric").agg(
+        F.count("*").alias("configs"), F.median("ratio").alias("median_ratio"),
+        F.count_if(F.col("ratio") > 1).alias("higher"), F.count_if(F.col("ratio") < 1).alias("lower"))
+    return compared.withColumn("p_value", sign_test(F.col("higher"), F.col("lower")))

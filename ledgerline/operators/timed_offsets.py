@@ -11,6 +11,8 @@ Only positions and timestamps of the log are read, never its payloads.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,10 @@ PARTITION = ["topic", "partition"]
 TIME_BUCKET_SECONDS = 600
 #: Offsets in a row that are matched with commits together.
 OFFSET_BUCKET = 32
+DAY_US = 86_400_000_000
+#: More than any commit sequence number. With a time in front that makes 34 digits, as many as Spark negates exactly.
+SEQUENCES = Decimal(10**18)
+STILL_OPEN = (1 << 63) - 1
 
 
 def _end(log: DataFrame) -> DataFrame:
@@ -54,6 +60,40 @@ def lag_trend(commits: DataFrame, log: DataFrame, bucket_seconds: int = TIME_BUC
         end.alias("log_end_offset"), (end - committed).alias("lag"))
 
 
+def spans_behind(trend: DataFrame, limit: int) -> DataFrame:
+    """``group_id, topic, partition, start, end, peak``: when a group was more than ``limit`` behind on a partition.
+
+    ``trend`` has the rows of :func:`lag_trend`. A span runs from a commit above
+    the limit to the next one that isn't, in microseconds; ``end`` is null if there is none.
+    """
+    at = F.unix_micros("appended_at")
+    # One descending number orders commits by time, then by sequence.
+    order = -(at.cast("decimal(20,0)") * F.lit(SEQUENCES) + F.col("append_seq"))
+    commits = trend.where("lag is not null").select(
+        "group_id", *PARTITION, "lag", at.alias("at"), order.cast("decimal(38,0)").alias("order"), F.when(F.col("lag") <= limit, -at).alias("caught_up"))
+    following = running_max_before(commits, ["group_id", *PARTITION], "order", "caught_up", "next", DAY_US * SEQUENCES)
+    return following.where(F.col("lag") > limit).groupBy("group_id", *PARTITION, (-F.col("next")).alias("end")).agg(
+        F.min("at").alias("start"), F.max("lag").alias("peak"))
+
+
+def lag_incidents(trend: DataFrame, limit: int) -> DataFrame:
+    """Stretches of time in which a group was more than ``limit`` behind on at least one partition.
+
+    Spans of a group that overlap or touch are one incident; ``ended_at`` is null while one of them is open.
+    """
+    spans = spans_behind(trend, limit).withColumn("end", F.coalesce("end", F.lit(STILL_OPEN)))
+    starts = spans.groupBy("group_id", "start").agg(F.max("end").alias("end"))
+    starts = running_max_before(starts, ["group_id"], "start", "end", "reached", DAY_US) \
+        .withColumn("first", F.when(F.col("reached").isNull() | (F.col("start") > F.col("reached")), F.col("start")))
+    # A start that opens no incident belongs to the last one that was opened before it.
+    starts = running_max_before(starts, ["group_id"], "start", "first", "opened", DAY_US) \
+        .select("group_id", "start", F.coalesce("first", "opened").alias("started"))
+    incidents = spans.join(starts, ["group_id", "start"]).groupBy("group_id", "started").agg(
+        F.max("end").alias("ended"), F.countDistinct(*PARTITION).alias("partitions"), F.max("peak").alias("peak_lag"))
+    return incidents.select("group_id", F.timestamp_micros("started").alias("started_at"),
+                            F.timestamp_micros(F.when(F.col("ended") < STILL_OPEN, F.col("ended"))).alias("ended_at"), "partitions", "peak_lag")
+
+
 def advances(commits: DataFrame) -> DataFrame:
     """Commits that took a group further than ever before, as ``[start, end)`` of the offsets they were the first to cover.
 

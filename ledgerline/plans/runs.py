@@ -165,6 +165,42 @@ FROM summary WHERE tm IS NOT NULL
 GROUP BY workload_id, profile_id, variables.parallelism
 """
 
+BENCHMARK_REPORT_SQL = f"""
+WITH scaled AS ({SCALE_EFFICIENCY_SQL}), penalties AS ({CHECKPOINT_PENALTY_SQL}), backends AS ({BACKEND_COMPARISON_SQL}),
+configs AS ({_MEASURED_SQL} SELECT config_id, profile_id, workload_id FROM summary),
+vals AS (
+  SELECT config_id, 'scale_efficiency' AS comparison, CAST(parallelism AS BIGINT) AS setting, NULL AS key_skew_mode, efficiency AS v
+  FROM scaled WHERE parallelism <> baseline_parallelism
+  UNION ALL SELECT config_id, 'checkpoint_p99', checkpoint_interval_ms, NULL, penalty FROM penalties
+  UNION ALL SELECT config_id, 'checkpoint_throughput', checkpoint_interval_ms, NULL, tput_delta FROM penalties
+  UNION ALL SELECT hashmap_config_id, 'rocksdb_throughput', key_cardinality, key_skew_mode, tput_ratio FROM backends
+  UNION ALL SELECT hashmap_config_id, 'rocksdb_p99', key_cardinality, key_skew_mode, p99_ratio FROM backends
+)
+SELECT profile_id, workload_id, comparison, setting, key_skew_mode, count(*) AS cases,
+  median(v) AS median_value, min(v) AS min_value, max(v) AS max_value
+FROM vals JOIN configs USING (config_id) WHERE v IS NOT NULL GROUP BY ALL
+"""
+
+ENGINE_UPGRADE_SQL = _MEASURED_SQL + """,
+vals AS (
+  SELECT config_id, profile_id, workload_id, engine_version, 'throughput' AS metric, t AS v FROM facts
+  UNION ALL SELECT config_id, profile_id, workload_id, engine_version, 'p99', p FROM facts
+),
+medians AS (
+  SELECT config_id, profile_id, workload_id, metric, median(v) FILTER (WHERE engine_version = '2.0.0') AS a,
+    median(v) FILTER (WHERE engine_version = '2.0.1') AS b
+  FROM vals GROUP BY ALL
+),
+compared AS (
+  SELECT profile_id, workload_id, metric, count(*) AS configs, median(b / a) AS median_ratio,
+    count(*) FILTER (WHERE b / a > 1) AS higher, count(*) FILTER (WHERE b / a < 1) AS lower
+  FROM medians WHERE a > 0 AND b IS NOT NULL GROUP BY ALL
+)
+SELECT *, least(1.0, 2 * list_sum(list_transform(range(0, least(higher, lower) + 1), lambda i:
+  exp(lgamma(higher + lower + 1) - lgamma(i + 1) - lgamma(higher + lower - i + 1) - (higher + lower) * ln(2))))) AS p_value
+FROM compared
+"""
+
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
     ensure_required_conf(spark)
@@ -260,6 +296,27 @@ def run_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     return rm.run_acceptance(facts, rm.config_summary(facts))
 
 
+def benchmark_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scaling, checkpoint cost and state backends compared per profile and workload.
+
+    The report is also written as a Markdown table to ``out_dir``.
+    """
+    from ledgerline.session import new_work_dir
+
+    out_dir = out_dir or new_work_dir(spark, "benchmark-report")
+    summary = _summary(spark, data_dir, with_latency=True).checkpoint()
+    report = rm.benchmark_report(summary).checkpoint()
+    rm.markdown_table(report, ["profile_id", "workload_id", "comparison", "setting", "key_skew_mode"]).write.text(out_dir)
+    return report
+
+
+def engine_upgrade(spark: SparkSession, data_dir: str, old: str = "2.0.0", new: str = "2.0.1") -> DataFrame:
+    """Whether a new engine version changed throughput or latency, with a sign test over equal configurations."""
+    t = _t(spark, data_dir)
+    facts = rm.run_facts(t.bench_runs, t.bench_samples, t.bench_latencies)
+    return rm.engine_upgrade(facts, t.bench_runs, old, new)
+
+
 # ISO-8601 with microseconds and offset, so run start times survive the JSON round trip.
 ARTIFACT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 

@@ -28,6 +28,31 @@ SELECT group_id, topic, "partition", append_seq, appended_at, nullif(committed_o
 FROM c LEFT JOIN later USING (append_seq) LEFT JOIN ends USING (topic, "partition")
 """
 
+LAG_INCIDENTS_SQL = f"""
+WITH trend AS ({LAG_TREND_SQL}),
+follow AS (
+  SELECT *, min(appended_at) FILTER (WHERE lag <= 20) OVER (
+    PARTITION BY group_id, topic, "partition" ORDER BY appended_at, append_seq ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS until
+  FROM trend WHERE lag IS NOT NULL
+),
+spans AS (
+  SELECT group_id, topic, "partition", appended_at AS s, coalesce(until, TIMESTAMPTZ '9999-01-01 00:00:00+00') AS e, lag
+  FROM follow WHERE lag > 20
+),
+marked AS (
+  SELECT *, coalesce(s > max(e) OVER (PARTITION BY group_id ORDER BY s, e, topic, "partition", lag
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens
+  FROM spans
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY group_id ORDER BY s, e, topic, "partition", lag ROWS UNBOUNDED PRECEDING) AS n
+  FROM marked
+)
+SELECT group_id, min(s) AS started_at, nullif(max(e), TIMESTAMPTZ '9999-01-01 00:00:00+00') AS ended_at,
+  count(DISTINCT (topic, "partition")) AS partitions, max(lag) AS peak_lag
+FROM numbered GROUP BY group_id, n
+"""
+
 COMMIT_LATENCY_SQL = """
 WITH c AS (
   SELECT *, max(committed_offset) OVER (
@@ -96,6 +121,11 @@ def lag_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return timed_offsets.lag_trend(t.broker_commits, t.log_records)
 
 
+def lag_incidents(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+    """When each group was more than ``limit`` records behind on some partition, and how badly."""
+    return timed_offsets.lag_incidents(lag_trend(spark, data_dir), limit)
+
+
 def commit_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long records wait until each group first commits past them."""
     t = _t(spark, data_dir)
