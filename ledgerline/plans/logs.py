@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import json_payloads as jp
 from ledgerline.functions.specs import ENTRY_PATTERN, kept_positions, spec_validation
-from ledgerline.operators import log_checks, offsets
+from ledgerline.operators import log_checks, offsets, repartition
 from ledgerline.session import ensure_required_conf, new_work_dir
 from ledgerline.sources import logs
 from ledgerline.sources.tables import LOG_RECORDS, OFFSET_COMMITS, Tables, read_written
@@ -287,6 +287,42 @@ def log_append(spark: SparkSession, data_dir: str, topic: str = DEVICE_TOPIC, ro
     return appended.select("seq", "key", "value", "topic", "partition", "offset")
 
 
+def topic_repartition(spark: SparkSession, data_dir: str, topic: str = DEVICE_TOPIC, partitions: int = 24,
+                      out_dir: str | None = None) -> DataFrame:
+    """Copy a topic to ``partitions`` new partitions, with equal keys together and in order.
+
+    The new topic is written to ``out_dir``, one folder for each new partition; the old one stays.
+    """
+    t = _t(spark, data_dir)
+    out_dir = out_dir or new_work_dir(spark, "repartitioned")
+    moved = repartition.repartition_topic(logs.log_scan(t.log_records, topic).drop("topic"), partitions)
+    columns = ["partition", "offset", "new_partition", "new_offset", "key", "value", "timestamp"]
+    moved.select(*columns).write.partitionBy("new_partition").parquet(out_dir)
+    return spark.read.schema(moved.select(*columns).schema).parquet(out_dir).select(*columns)
+
+
+def repartition_positions(spark: SparkSession, data_dir: str, topic: str = DEVICE_TOPIC, partitions: int = 24,
+                          commits_dir: str | None = None) -> DataFrame:
+    """Start offsets of every listed group on a topic that :func:`topic_repartition` has moved.
+
+    They are written to ``commits_dir`` as commits on ``<topic>-<partitions>``; the given history stays as it is.
+    """
+    t = _t(spark, data_dir)
+    work = new_work_dir(spark, "carried-positions")
+    log = logs.records(t.log_records.where(F.col("topic") == topic).select(*logs.POSITION, repartition.new_partition(partitions).alias("to")))
+    repartition.number_records(log.withColumnRenamed("to", "new_partition")) \
+        .select("partition", "offset", "new_partition", "new_offset").write.parquet(f"{work}/moved")
+    current = offsets.valid_offsets(t.offset_commits.where(F.col("topic") == topic), groups=t.consumer_groups)
+    repartition.carried_positions(spark.read.parquet(f"{work}/moved"), current.select("group_id", "partition", "committed_offset"), partitions) \
+        .write.parquet(f"{work}/positions")
+    positions = spark.read.parquet(f"{work}/positions")
+    top = t.offset_commits.agg(F.max("commit_seq")).first()[0] or 0
+    commits = positions.select("group_id", F.lit(f"{topic}-{partitions}").alias("topic"), F.col("new_partition").alias("partition"),
+                               F.col("start_offset").alias("committed_offset"))
+    logs.append_commits(commits, top).write.parquet(commits_dir or f"{work}/commits")
+    return positions
+
+
 def produce_summary(spark: SparkSession, data_dir: str, topic: str = DEVICE_TOPIC, rounds: int = 3,
                     start_seq: int = 5, log_dir: str | None = None) -> DataFrame:
     """Append one producer run of device messages and report what it produced."""
