@@ -72,10 +72,29 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], passes: int = PASSES,
 
 
 def flattened(cells: DataFrame, name: str, keep: float, flatten: float) -> DataFrame:
-    """Goals of one dimension: its present shares raised to a power, of ``keep`` of all tokens."""
-    sums = cells.groupBy(name).agg(F.sum("tokens").alias("sum"))
-    whole, powers = sums.agg(F.sum("sum"), F.sum(F.pow("sum", F.lit(flatten)))).first()
-    return sums.select(name, (F.pow("sum", F.lit(flatten)) * (keep * (whole or 0) / (powers or 1))).alias("goal"))
+    """Goals of one dimension, ``keep`` of all tokens in sum: its present shares raised to a power.
+
+    A group that has less than its share gives all it has, and the others make up for it.
+    """
+    sums = cells.groupBy(name).agg(F.sum("tokens").alias("sum")).withColumn("power", F.pow("sum", F.lit(flatten)))
+    wanted, level, known = keep * (sums.agg(F.sum("sum")).first()[0] or 0), 0.0, -1
+    while True:  # a higher level uses up more groups, which raises the level for the rest
+        spent = F.col("sum") <= level * F.col("power")
+        groups, given, powers = sums.agg(F.count_if(spent), F.sum(F.when(spent, F.col("sum"))), F.sum(F.when(~spent, F.col("power")))).first()
+        if groups <= known or not powers:
+            break
+        level, known = (wanted - (given or 0)) / powers, groups
+    return sums.select(name, F.least(F.col("sum").cast("double"), level * F.col("power")).alias("goal"))
+
+
+def gaps(fitted: DataFrame, names: tuple[str, ...] = DIMENSIONS) -> DataFrame:
+    """``dimension, value, goal, wanted`` and ``gap``, the share of the goal by which a fit of :func:`rake` misses it.
+
+    Goals can contradict each other, or ask for more than the cells hold. Values without a goal are left out.
+    """
+    found = [fitted.groupBy(F.lit(name).alias("dimension"), F.col(name).alias("value")).agg(
+        F.first(f"goal_{name}").alias("goal"), F.sum("wanted").alias("wanted")) for name in names if f"goal_{name}" in fitted.columns]
+    return reduce(DataFrame.unionByName, found).where("goal is not null").withColumn("gap", F.try_divide(F.abs(F.col("wanted") - F.col("goal")), "goal"))
 
 
 def weighed(docs: DataFrame, targets: dict[str, DataFrame] | None, keep: float, flatten: float, topics: dict[str, tuple[tuple[str, ...], str]], seed: int) -> DataFrame:
