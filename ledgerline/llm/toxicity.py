@@ -35,6 +35,7 @@ THRESHOLD = 0.5
 
 WORD = re.compile(r"[^\W\d_]+")
 CLAUSE_END = ".!?;:\n|"
+NEXT_END = re.compile(f"[{re.escape(CLAUSE_END)}]")
 
 # Words of the grammar's other symbols, in English, German, French and Spanish.
 TARGETS = set("you your yours he she they him her them du dich dir ihr euch er sie tu toi te vous il elle ils elles "
@@ -130,7 +131,8 @@ class Scorer:
         for start in self._hits(text):
             if start >= done:
                 begin = max(text.rfind(mark, done, start) for mark in CLAUSE_END) + 1
-                done = min((at for mark in CLAUSE_END if (at := text.find(mark, start)) >= 0), default=len(text))
+                end = NEXT_END.search(text, start)
+                done = end.start() if end else len(text)
                 found.append(self.clause(text[begin:done]))
         found = [w for w in found if w > 0]
         return max(found, default=0.0), math.log1p(len(found))
