@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.hnsw import Graph, links_within
 from ledgerline.llm.tables import stored
-from ledgerline.llm.vectors import matrix, usable
+from ledgerline.llm.vectors import finite, matrix
 
 COSINE = 0.93
 #: Classes in a shard, about.
@@ -48,7 +48,8 @@ def _forest(linked: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarray) ->
 def shard_links(classes: DataFrame, least: float, shard: int = SHARD) -> DataFrame:
     """``id, links, other``: vectors linked with a class (``other`` null), and links between classes.
 
-    ``classes`` has ``id, label, embedding`` and ``copies``. Only equal labels are compared.
+    ``classes`` has ``id, label, embedding`` and ``copies``. Only equal labels are
+    compared; vectors with the same label must be equally long.
     """
     sizes = classes.groupBy("label").agg(F.ceil(F.count("*") / shard).cast("int").alias("shards"))
     own = F.pmod(F.xxhash64("id"), F.col("shards")).cast("int")
@@ -90,17 +91,17 @@ def near_duplicates(vectors: DataFrame, least: float = COSINE, shard: int = SHAR
     with it directly; ``component_id``, the smallest vec_id that links reach,
     itself included; ``kept``, whether the vector stands for its group. Rows that
     repeat exactly are one vector; a vec_id with several vectors has a row for
-    each. Vectors with a null label, and those that are null, zero, of unusual
-    length or hold null or non-finite components, link with nothing. A null
+    each. Only vectors of equal length are compared. Vectors with a null label, and
+    those that are null, zero or hold null or non-finite components, link with nothing. A null
     vec_id links with nothing and has no component. Other columns are ignored.
     """
     doubles = F.transform(F.col("embedding").cast("array<double>"), lambda x: x + F.lit(0.0))
     rows = stored(vectors.select("vec_id", "label", doubles.alias("embedding")).distinct().withColumn(
         "vector", F.struct(F.xxhash64("label", "embedding").alias("x"), F.hash("embedding", "label").alias("y"))), "vectors")
-    good = usable(rows.where("vec_id is not null and label is not null"))
+    good = finite(rows.where("vec_id is not null and label is not null"))
     classes = stored(good.groupBy("vector").agg(
-        F.first("label").alias("label"), F.first("embedding").alias("embedding"), F.count("*").alias("copies"),
-        F.min("vec_id").alias("first_id")).withColumn("id", F.monotonically_increasing_id()), "classes")
+        F.first(F.struct("label", F.size("embedding").alias("length"))).alias("label"), F.first("embedding").alias("embedding"),
+        F.count("*").alias("copies"), F.min("vec_id").alias("first_id")).withColumn("id", F.monotonically_increasing_id()), "classes")
     found = stored(shard_links(classes, least, shard), "links")
     links = found.where("other is null").groupBy("id").agg(F.sum("links").alias("links"))
     grouped = connected_components(found.where("other is not null"), "id", "other")

@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(vectors: DataFrame, column: str = "embedding") -> DataFrame:
-    """Rows whose vector is not null, not zero, and has only finite components, as doubles of the table's usual length."""
-    rows = vectors.withColumn(column, F.col(column).cast("array<double>")).where(
+def finite(vectors: DataFrame, column: str = "embedding") -> DataFrame:
+    """Rows whose vector is not null, not zero, and has only finite components, as doubles."""
+    return vectors.withColumn(column, F.col(column).cast("array<double>")).where(
         F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(column, lambda x: x != 0))
+
+
+def usable(vectors: DataFrame, column: str = "embedding") -> DataFrame:
+    """The :func:`finite` vectors of the table's usual length."""
+    rows = finite(vectors, column)
     length = rows.agg(F.mode(F.size(column), deterministic=True)).first()[0]
     return rows.where(F.size(column) == (length or 0))
 
