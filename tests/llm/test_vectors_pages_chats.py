@@ -46,6 +46,12 @@ def test_vector_groups_equal_brute_force(vectors, shard):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i in (500, 501, 502, 503, 504, 505, 506))
 
 
+def test_only_vectors_of_equal_length_are_compared(spark):
+    rows = [(i, [1.0, 2.0, 3.0], 1) for i in range(4)] + [(10, [1.0, 2.0], 1), (11, [2.0, 4.0], 1), (12, [1.0, 2.0], 2), (13, [], 1), (14, [], 1)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicates(spark.createDataFrame(rows, EMBEDDINGS)).collect()}
+    assert found == {i: (3, 0) for i in range(4)} | {10: (1, 10), 11: (1, 10), 12: (0, 12), 13: (0, 13), 14: (0, 14)}
+
+
 def test_nearest_vectors_equal_brute_force(vectors):
     ids, points, _ = _matrix(vectors)
     found = forest.nearest(vectors, "vec_id % 20 = 0", k=10, leaf=60).collect()
