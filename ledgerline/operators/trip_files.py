@@ -61,14 +61,22 @@ def _root(spark: SparkSession, name: str) -> str:
 
 
 def commit_loads(spark: SparkSession, name: str, loads: DataFrame) -> None:
-    """Commit every load that the table doesn't hold yet, one after the other."""
+    """Commit every load that the table doesn't hold yet, one after the other.
+
+    The files of all new loads are written together, each load to a folder of
+    its own, so the rows are read as often for thousands of loads as for one. A load
+    becomes part of the table with its own commit, which only registers its folder.
+    """
     held = spark.table(name).select("load_id").distinct()
-    new = loads.select("load_id").distinct().join(held, "load_id", "left_anti").orderBy("load_id")
-    root = _root(spark, name)
-    for row in new.toLocalIterator():
-        folder = f"load-{row['load_id']}-{uuid.uuid4().hex[:8]}"
-        applied_rows(loads.where(F.col("load_id") == row["load_id"])).write.parquet(f"{root}/{folder}")
-        spark.sql(f"ALTER TABLE {name} ADD PARTITION (folder = '{folder}') LOCATION '{root}/{folder}'")
+    new = [row["load_id"] for row in loads.select("load_id").distinct().join(held, "load_id", "left_anti").orderBy("load_id").collect()]
+    if not new:
+        return
+    written = f"{_root(spark, name)}/loads-{uuid.uuid4().hex[:12]}"
+    rows = applied_rows(loads.join(held, "load_id", "left_anti")).withColumn("load", F.col("load_id"))
+    rows.repartitionByRange("load_id", "trip_id").write.partitionBy("load").parquet(written)
+    for load in new:
+        folder = f"load-{load}-{uuid.uuid4().hex[:8]}"
+        spark.sql(f"ALTER TABLE {name} ADD PARTITION (folder = '{folder}') LOCATION '{written}/load={load}'")
 
 
 def table_folders(spark: SparkSession, name: str) -> list[Folder]:

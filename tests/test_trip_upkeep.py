@@ -54,6 +54,21 @@ def test_merging_files_keeps_all_rows(spark, sf_mid):
         assert _same(spark.table("upkeep_db.merged"), loads.distinct())
 
 
+def test_many_loads_are_written_together(spark):
+    """Each load is a commit with a folder of its own, but no load needs Spark jobs of its own."""
+    loads = spark.createDataFrame([_load(i, trip, 1.0 * i) for i in range(30) for trip in (1, 2, 2)], TRIP_LOADS)
+    name = trip_files.create_table(spark, "upkeep_db", "many")
+    spark.sparkContext.setJobGroup("many-loads", "commit many loads")
+    try:
+        trip_files.commit_loads(spark, name, loads)
+        jobs_run = spark.sparkContext.statusTracker().getJobIdsForGroup("many-loads")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs_run) < 30
+    assert len(trip_files.table_folders(spark, name)) == 30
+    assert _same(spark.table(name), loads.distinct())
+
+
 def test_only_files_that_fit_are_rewritten(spark, odd_dir):
     name = trip_files.create_table(spark, "upkeep_db", "partly")
     loads = spark.read.parquet(f"{odd_dir}/trip_loads.parquet")
