@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import time
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.functions import json_payloads as jp
+from ledgerline.operators import workloads
 from ledgerline.plans import logs, streams
-from ledgerline.sources.tables import LOG_RECORDS, read_folder_stream
+from ledgerline.sources.tables import BENCH_RUNS, LOG_RECORDS, read_folder_stream
 from ledgerline.streaming import jobs
 from tests.compare import assert_same, rows
 
@@ -118,3 +122,34 @@ def test_keyed_load_generator(spark, sf_small):
     assert stats.pmin == stats.pmax
     per_key = gen.groupBy("key").count().agg(F.min("count"), F.max("count")).first()
     assert per_key[1] - per_key[0] <= 1
+
+
+def test_payload_of_any_size(spark):
+    settings = {"rate": 100, "secs": 12, "k": 7, "skew": "uniform", "start_us": 0}
+    for size in (1, 3, 20, 21, 128):
+        load = workloads.keyed_load(spark, settings | {"payload": size})
+        assert all(r["payload"] == str(r["seq"]).ljust(size, "x")[:size] for r in load.collect())
+        assert {r["payload_len"] for r in workloads.map_filter(load).collect()} == {size}
+
+
+def test_long_payloads_cost_little_more_than_short_ones(spark):
+    """Payloads are copied, not written character by character."""
+    settings = {"rate": 40_000, "secs": 1, "k": 7, "skew": "uniform", "start_us": 0}
+
+    def seconds(size):
+        started = time.perf_counter()
+        assert workloads.discard(workloads.map_filter(workloads.keyed_load(spark, settings | {"payload": size})))["rows"] == 20_000
+        return time.perf_counter() - started
+
+    seconds(20)
+    assert seconds(200_000) < 3 * seconds(20) + 2
+
+
+def test_map_filter_measures_every_run_of_the_workload(spark, tmp_path):
+    runs = [{"run_id": f"run-{i}", "workload_id": workload, "timestamp_utc": datetime(2025, 6, 1), "variables": {
+        "source_rate_rps": 100 * (i + 1), "payload_bytes": 16, "key_skew_mode": "uniform", "run_warmup_sec": 1, "run_measurement_sec": 2,
+    }} for i, workload in enumerate(["W1", "W2", "W1"])]
+    spark.createDataFrame(runs, BENCH_RUNS).write.parquet(str(tmp_path / "bench_runs.parquet"))
+    measured = streams.w1_map_filter(spark, str(tmp_path)).collect()
+    assert [(r["run_id"], r["rows_in"], r["rows_out"]) for r in measured] == [("run-0", 300, 150), ("run-2", 900, 450)]
+    assert [r["run_id"] for r in streams.w1_map_filter(spark, str(tmp_path), "run-2").collect()] == ["run-2"]
