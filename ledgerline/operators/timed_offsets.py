@@ -148,13 +148,21 @@ def offsets_at(log: DataFrame, partitions: DataFrame, moment: Column) -> DataFra
 def records_before(log: DataFrame, positions: DataFrame) -> DataFrame:
     """``positions`` (``topic, partition, offset``, each once) with ``records_before``, the records below each offset.
 
-    A prefix count over the log's distinct positions, in which the asked ones stand as rows of no weight.
+    The log's distinct positions are held as one bit each, 64 offsets to a row.
+    A prefix count over these rows, in which the asked positions stand as rows
+    of no weight, gives the records before a position's 64; its own bits give the rest.
     """
-    asked = positions.select(*PARTITION, (2 * F.col("offset")).alias("at"), F.lit(0).alias("weight"))
-    held = log.join(positions.select(*PARTITION).distinct(), PARTITION, "left_semi") \
-        .select(*PARTITION, (2 * F.col("offset") + 1).alias("at")).distinct().withColumn("weight", F.lit(1))
-    counted = running_total(asked.unionByName(held), PARTITION, "at", "weight", "records_before", 1 << 17)
-    return counted.where("weight = 0").select(*PARTITION, (F.col("at") / 2).cast("bigint").alias("offset"), "records_before")
+    word, bit = F.shiftright("offset", 6).alias("word"), F.expr("cast(offset & 63 as int)")
+    held = log.select(*PARTITION, word, F.expr("shiftleft(1L, cast(offset & 63 as int))").alias("held")) \
+        .groupBy(*PARTITION, "word").agg(F.bit_or("held").alias("held"))
+    asked = positions.select(*PARTITION, "offset", word, F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("bigint"), bit)).alias("below"))
+    marks = asked.select(*PARTITION, (2 * F.col("word")).alias("at"), F.lit(0).alias("weight")).distinct()
+    weights = held.select(*PARTITION, (2 * F.col("word") + 1).alias("at"), F.bit_count("held").alias("weight"))
+    counted = running_total(marks.unionByName(weights), PARTITION, "at", "weight", "earlier").where("at % 2 = 0") \
+        .select(*PARTITION, F.shiftright("at", 1).alias("word"), "earlier")
+    inside = F.coalesce(F.bit_count(F.col("held").bitwiseAND(F.col("below"))), F.lit(0))
+    return asked.join(counted, [*PARTITION, "word"]).join(held, [*PARTITION, "word"], "left") \
+        .select(*PARTITION, "offset", (F.col("earlier") + inside).alias("records_before"))
 
 
 def rewind_to_time(groups: DataFrame, partitions: DataFrame, commits: DataFrame, log: DataFrame, moment: Column) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import timed_offsets
+from ledgerline.operators.sequence import running_total
 from ledgerline.plans import timed_offsets as jobs
 from ledgerline.sources.tables import BROKER_COMMITS, CONSUMER_GROUPS, LOG_RECORDS, OFFSET_COMMITS, TOPIC_PARTITIONS
 
@@ -48,6 +49,24 @@ def test_first_covering_commit(spark, width):
     assert (result["g"]["records"], result["g"]["p50_ms"], result["g"]["max_ms"]) == (8, 510_000, 780_000)
 
 
+def test_records_before_positions(spark, monkeypatch):
+    """Long stretches of the log are ordered as a few rows, and every position counts exactly."""
+    ordered = []
+
+    def counted(rows, *rest):
+        ordered.append(rows.count())
+        return running_total(rows, *rest)
+
+    monkeypatch.setattr(timed_offsets, "running_total", counted)
+    held = [*range(0, 640, 2), 63, 63, 127, 1_000_000]
+    asked = [-5, 0, 1, 62, 63, 64, 65, 127, 128, 639, 640, 999_999, 1_000_000, 1_000_001, 1 << 60]
+    positions = spark.createDataFrame([("t", 0, o) for o in asked] + [("t", 1, 7)], "topic string, partition int, offset bigint")
+    found = timed_offsets.records_before(log(spark, *[(o, 0) for o in held]), positions).collect()
+    assert {(r["partition"], r["offset"]): r["records_before"] for r in found} == {
+        **{(0, a): len({o for o in held if o < a}) for a in asked}, (1, 7): 0}
+    assert ordered[0] < 30
+
+
 def test_rewind_counts_records_not_offsets(spark):
     """Late records move the start back; gaps and repeated rows don't count."""
     records = log(spark, (0, 0), (2, 1), (5, 20), (6, 3), (6, 3), (9, 21), (4, 0, 1))
