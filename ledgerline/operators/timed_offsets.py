@@ -24,6 +24,8 @@ PARTITION = ["topic", "partition"]
 TIME_BUCKET_SECONDS = 600
 #: Offsets in a row that are matched with commits together.
 OFFSET_BUCKET = 32
+#: Records that one task matches with commits, about, so that its memory doesn't grow with the log.
+RECORDS_PER_TASK = 100_000
 DAY_US = 86_400_000_000
 #: More than any commit sequence number. With a time in front that makes 34 digits, as many as Spark negates exactly.
 SEQUENCES = Decimal(10**18)
@@ -117,8 +119,9 @@ def covered_records(commits: DataFrame, log: DataFrame, width: int = OFFSET_BUCK
         "group_id", *PARTITION, "appended_at", F.greatest("start", "low").alias("start"), F.least("end", F.col("high") + 1).alias("end"))
     # A commit can lie far outside the log; only the part with records is spread over buckets.
     spans = spans.where("start < end").withColumn("bucket", F.explode(F.expr(f"sequence(start div {width}, (end - 1) div {width})")))
+    tasks = max(int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")), log.count() // RECORDS_PER_TASK + 1)
     records = log.select(*PARTITION, "offset", "timestamp", F.expr(f"offset div {width}").alias("bucket")) \
-        .repartition(*PARTITION, "bucket").dropDuplicates([*PARTITION, "bucket", "offset"])
+        .repartition(tasks, *PARTITION, "bucket").dropDuplicates([*PARTITION, "bucket", "offset"])
     return records.join(spans, [*PARTITION, "bucket"]).where("offset >= start and offset < end").select(
         "group_id", *PARTITION, "offset", (F.unix_micros("appended_at") - F.unix_micros("timestamp")).alias("latency_us"))
 

@@ -49,6 +49,14 @@ def test_first_covering_commit(spark, width):
     assert (result["g"]["records"], result["g"]["p50_ms"], result["g"]["max_ms"]) == (8, 510_000, 780_000)
 
 
+def test_longer_logs_are_matched_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(timed_offsets, "RECORDS_PER_TASK", 1)
+    records, held = log(spark, *[(o, o) for o in range(20)]), commits(spark, (0, 0), (20, 30))
+    covered = timed_offsets.covered_records(held, records, 1)
+    assert covered.rdd.getNumPartitions() > 20
+    assert covered.count() == 20
+
+
 def test_records_before_positions(spark, monkeypatch):
     """Long stretches of the log are ordered as a few rows, and every position counts exactly."""
     ordered = []
