@@ -155,6 +155,30 @@ def test_partial_quotes_hide_no_passage(spark):
     assert {doc // 6 for doc in whole} == set(range(60)) and all(doc % 6 < 2 for doc in whole)
 
 
+def test_many_partial_quotes_hide_no_passage(spark):
+    """Two near copies of a passage among forty texts that each quote another part of it."""
+    texts, copies = [], set()
+    for i in range(12):
+        passage = words(55, 20_000 + i)
+        edited = [*passage[:27], "changed", *passage[28:]]
+        for j in range(42):
+            part = (passage, edited)[j % 2] if j < 2 else passage[j % 14:j % 14 + 41]
+            copies |= {len(texts)} if j < 2 else set()
+            texts.append(" ".join(words(30, 30_000 + 100 * i + j) + part + words(30, 40_000 + 100 * i + j)))
+    found = {r.doc_id for r in passages.repeated_passages(documents(spark, texts)).collect() if r.first_word <= 30 and r.end_word >= 85}
+    assert found <= copies and {doc // 42 for doc in found} == set(range(12))
+
+
+def test_crowded_texts_are_compared_in_blocks(spark):
+    """Blocks of any size find the same passages as one comparison of all texts."""
+    passage = words(60, 1)
+    texts = documents(spark, [" ".join(words(30, 100 + i) + passage[:40 + i] + words(30, 200 + i)) for i in range(20)])
+    texts = texts.select(F.col("doc_id").alias("doc"), "text")
+    found = passages.signatures(texts).select("key", "doc", "window")
+    whole, parts = ({r.doc for r in passages.nearest(found, texts, block).collect()} for block in (1000, 4))
+    assert whole == parts >= set(range(11, 20))
+
+
 def test_long_texts_are_hashed_in_stretches(monkeypatch):
     text = " ".join(words(5000, 3))
     (_, whole), = passages.stretches(text)
