@@ -47,6 +47,17 @@ def test_every_stage_takes_effect(spark, corpus):
     assert {r.doc_id for r in pieces} == mixed.keys()
 
 
+def test_a_passage_stays_once_among_many_quotes(spark):
+    """Two copies of each passage, made up for the test, among forty texts that quote a part of it."""
+    held, rows = [_text(5000 + i, 55) for i in range(12)], []
+    for i, passage in enumerate(held):
+        for j in range(42):
+            part = passage if j < 2 else " ".join(passage.split()[j % 14:j % 14 + 41])
+            rows.append((len(rows), f"{_text(6000 + 50 * i + j, 30)} {part} {_text(7000 + 50 * i + j, 30)}", "en", "s", 0))
+    cut = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, DOCUMENTS), "").select("text").collect()
+    assert [sum(passage in r.text for r in cut) for passage in held] == [1] * 12
+
+
 def test_run_on_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
