@@ -169,6 +169,44 @@ def test_many_partial_quotes_hide_no_passage(spark):
     assert found <= copies and {doc // 42 for doc in found} == set(range(12))
 
 
+def test_longer_partial_quotes_hide_no_passage(spark):
+    """Two near copies of a passage, made up for the test, among texts that quote nearly all of the second one."""
+    texts = []
+    for i in range(12):
+        passage = words(50, 50_000 + i)
+        edited = [*passage[:25], "changed", *passage[26:]]
+        for j in range(20):
+            part = passage if j == 0 else edited if j == 19 else edited[j % 2:48 + j % 2]
+            texts.append(" ".join(words(30, 60_000 + 100 * i + j) + part + words(30, 70_000 + 100 * i + j)))
+    found = {r.doc_id for r in passages.repeated_passages(documents(spark, texts)).collect() if r.first_word == 30 and r.end_word == 80}
+    assert len(found) >= 10 and all(doc % 20 in (0, 19) for doc in found)
+
+
+def test_meetings_cover_what_any_lower_text_repeats():
+    """Of many lower texts, the ones given reach as far around the middle as all of them do."""
+    draw = np.random.default_rng(7)
+    around = np.tile(draw.integers(1, 1 << 16, passages.SPREAD), (150, 1)).astype("<u2")
+    for row in around:
+        low, high = draw.integers(0, 40), draw.integers(50, passages.SPREAD)
+        row[:low], row[high:] = draw.integers(1, 1 << 16, low), draw.integers(1, 1 << 16, passages.SPREAD - high)
+        gap = draw.integers(0, passages.SPREAD - 5)
+        if gap + 5 <= passages.REACH or gap > passages.REACH:
+            row[gap:gap + 5] = draw.integers(1, 1 << 16, 5)
+
+    def reach(i: int, others: list[int]) -> tuple[int, int] | None:
+        found = []
+        for j in others:
+            shared = np.isin(around[i], around[j])
+            found += [(a, b) for a in range(passages.WIDTH) for b in range(a + passages.WIDTH, passages.SPREAD + 1)
+                      if shared[a] and shared[b - 1] and 9 * shared[a:b].sum() >= 8 * (b - a)]
+        return (min(a for a, _ in found), max(b for _, b in found)) if found else None
+
+    given = list(passages.meetings(np.arange(150), around))
+    assert all(j < i for i, j in given)
+    for i in range(0, 150, 15):
+        assert reach(i, [j for k, j in given if k == i]) == reach(i, list(range(i)))
+
+
 def test_crowded_texts_are_compared_in_blocks(spark):
     """Blocks of any size find the same passages as one comparison of all texts."""
     passage = words(60, 1)
