@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerline.llm import toxicity
 from ledgerline.llm.tables import DOCUMENTS, stored
 
 WORDS = ["".join(random.Random(i).choices("abcdefghijklmnop", k=6)) for i in range(3000)]
@@ -58,6 +60,15 @@ def test_a_passage_stays_once_among_many_quotes(spark):
     assert [sum(passage in r.text for r in cut) for passage in held] == [1] * 12
 
 
+def test_an_insult_is_learned_among_many_other_telling_words(spark):
+    """Six toxic texts, made up for the test, share thousands of words; five others have only an invented insult in common."""
+    crowd = " ".join("".join(random.Random(i).choices("abcdefghijklmnop", k=9)) for i in range(1500))
+    texts = [f"{i} {crowd}" for i in range(6)] + [f"{i} zorblat" for i in range(5)] + [f"{i} quite usual" for i in range(60)]
+    docs = spark.createDataFrame([(i, text, "en", "s", 0) for i, text in enumerate(texts)], DOCUMENTS)
+    labels = spark.createDataFrame([(i, 1, int(i < 11)) for i in range(len(texts))], "doc_id long, quality int, toxic int")
+    assert any("zorblat".startswith(term) for term in toxicity.fit(docs, labels, F.lit(True)).terms)
+
+
 def test_run_on_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
